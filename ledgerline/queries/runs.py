@@ -84,7 +84,8 @@ def replay_pending_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = replay_weeks(batches, targets)
     stamps = [scheduled_at(batches, r.batch_id) for r in reports]
     history = targets.history.read()
-    return history.filter(F.col("aggregation_date").isin([F.lit(s).cast("timestamp_ntz") for s in stamps]))
+    appended = history.filter(F.col("aggregation_date").isin([F.lit(s).cast("timestamp_ntz") for s in stamps]))
+    return appended.select("aggregation_date", *[c for c in history.columns if c != "aggregation_date"])
 
 
 def rerun_is_idempotent(spark: SparkSession, tables_dir: str, week: int = DEFAULT_WEEK) -> DataFrame:
