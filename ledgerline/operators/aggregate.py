@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import amount_sum, safe_mean, week_start
+from ledgerline.schemas import AMOUNT_DECIMAL
 
 SUMMARY_KEYS = ["region", "product_id"]
 
@@ -177,3 +178,43 @@ def sales_by_week_region(fact: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         amount_sum("sale_amount").alias("total_amount"),
     )
+
+
+# Exact partial sums per (region, product_id): merging two sets of partials
+# and finishing them gives the same summary as aggregating all rows at once.
+PARTIAL_COLUMNS = ["region", "product_id", "rows", "quantity_sum", "quantity_n", "amount_sum", "amount_n"]
+
+
+def partials(sales: DataFrame) -> DataFrame:
+    """Per-group row count, quantity sum and count, exact amount sum and count."""
+    return sales.groupBy("region", "product_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("quantity").cast("bigint").alias("quantity_sum"),
+        F.count("quantity").alias("quantity_n"),
+        F.sum(F.col("sale_amount").cast(AMOUNT_DECIMAL)).cast("decimal(38,2)").alias("amount_sum"),
+        F.count("sale_amount").alias("amount_n"),
+    )
+
+
+def merge_partials(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Combine two sets of partials group by group."""
+    cols = PARTIAL_COLUMNS
+    return a.select(*cols).unionByName(b.select(*cols)).groupBy("region", "product_id").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("quantity_sum").cast("bigint").alias("quantity_sum"),
+        F.sum("quantity_n").cast("bigint").alias("quantity_n"),
+        F.sum("amount_sum").cast("decimal(38,2)").alias("amount_sum"),
+        F.sum("amount_n").cast("bigint").alias("amount_n"),
+    )
+
+
+def summary_from_partials(p: DataFrame) -> DataFrame:
+    """The region-by-product summary that the partials describe."""
+    total = F.col("amount_sum").cast("double")
+    return p.select(
+        "region",
+        "product_id",
+        F.when(F.col("quantity_n") > 0, F.col("quantity_sum")).alias("total_quantity"),
+        F.when(F.col("amount_n") > 0, total).alias("total_amount"),
+        safe_mean(total, F.col("amount_n")).alias("average_sale_amount"),
+    )

@@ -37,12 +37,14 @@ def _stored_flag(rows: DataFrame, fact: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """Counts reported by an all-or-nothing load."""
+    """Counts reported by an all-or-nothing load, and the staged new rows."""
 
     region_too_long: int
     null_key: int
     repeated_key: int
     inserted_rows: int
+    inserted: DataFrame | None = None
+    fact_rows: int | None = None
 
     @property
     def violations(self) -> int:
@@ -70,21 +72,27 @@ def insert_if_absent(conformed: DataFrame, fact: ParquetTable, staging: ParquetT
         repeated_key=counts["keyed"] - counts["keys"],
         inserted_rows=0,
     )
-    if result.violations == 0 and counts["rows"] > 0:
-        before = fact.count()
-        fact.append(staged)
-        result.inserted_rows = fact.count() - before
+    if result.violations == 0:
+        result.inserted = staged
+        if counts["rows"] > 0:
+            before = fact.count()
+            fact.append(staged)
+            result.fact_rows = fact.count()
+            result.inserted_rows = result.fact_rows - before
     return result
 
 
 @dataclass
 class QuarantineResult:
-    """Counts reported by a quarantine load."""
+    """Counts reported by a quarantine load, and the rows it appended."""
 
     raw_rows: int
     quarantined_rows: int
     stored_keys: int
     inserted_rows: int
+    inserted: DataFrame | None = None
+    fact_rows: int | None = None
+    staged_new: int = 0
 
 
 def classify_batch(rows: DataFrame, fact: DataFrame) -> DataFrame:
@@ -127,9 +135,12 @@ def quarantine_load(rows: DataFrame, fact: ParquetTable, quarantine: ParquetTabl
         F.count_if(F.col("status") == "stored").alias("stored"),
         F.count_if(F.col("status") == "new").alias("new"),
     ).first()
-    inserted = 0
+    inserted, fact_rows = 0, None
+    new = staged.filter(F.col("status") == "new").select(*SALE_COLUMNS)
     if counts["new"] > 0:
         before = fact.count()
-        fact.append(staged.filter(F.col("status") == "new").select(*SALE_COLUMNS))
-        inserted = fact.count() - before
-    return QuarantineResult(raw_rows, counts["quarantined"], counts["stored"], inserted)
+        fact.append(new)
+        fact_rows = fact.count()
+        inserted = fact_rows - before
+    return QuarantineResult(raw_rows, counts["quarantined"], counts["stored"], inserted, new, fact_rows,
+                            counts["new"])

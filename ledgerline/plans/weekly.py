@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import region_too_long
 from ledgerline.operators.clean import batch_of, clean_sales, conform_sales
 from ledgerline.operators.load import insert_if_absent, quarantine_load
-from ledgerline.operators.snapshots import append_snapshot
+from ledgerline.operators.snapshots import append_snapshot_incremental
 from ledgerline.operators.warehouse import publish
 from ledgerline.schemas import (
     CLEAN_BATCH_SCHEMA,
@@ -27,6 +27,7 @@ from ledgerline.schemas import (
     RUN_TASK_SCHEMA,
     SALE_SCHEMA,
     STAGES,
+    SUMMARY_PARTIALS_SCHEMA,
     SUMMARY_SCHEMA,
 )
 from ledgerline.sources.tables import ParquetTable, TableSet
@@ -44,6 +45,7 @@ class Targets:
         self.quarantine = tables.table(spark, "quarantine", QUARANTINE_SCHEMA)
         self.run_log = tables.table(spark, "run_tasks", RUN_TASK_SCHEMA)
         self.clean_output = tables.table(spark, "sales_clean", CLEAN_BATCH_SCHEMA)
+        self.partials = tables.table(spark, "summary_partials", SUMMARY_PARTIALS_SCHEMA)
 
     def staging(self, label: str) -> ParquetTable:
         """A fresh staging table for one step of one run."""
@@ -61,15 +63,16 @@ class StageLog:
         self.targets = targets
         self.batch_id = batch_id
         self.logical_date = logical_date
+        self.attempts: dict[str, int] = {}
+        log = targets.run_log
+        if log.exists():
+            prior = log.read().filter(F.col("batch_id") == batch_id).groupBy("stage").agg(F.max("attempt"))
+            self.attempts = {r[0]: r[1] for r in prior.collect()}
 
     def record(self, stage: str, started: dt.datetime, state: str, message: str | None = None) -> None:
         log = self.targets.run_log
-        attempt = 1
-        if log.exists():
-            prior = log.read().filter(
-                (F.col("batch_id") == self.batch_id) & (F.col("stage") == stage)
-            ).agg(F.max("attempt")).first()[0]
-            attempt = (prior or 0) + 1
+        attempt = self.attempts.get(stage, 0) + 1
+        self.attempts[stage] = attempt
         row = (
             uuid.uuid4().int >> 65,
             self.batch_id,
@@ -151,7 +154,8 @@ def run_week(batches: DataFrame, targets: Targets, batch_id: int,
     report.inserted_rows = loaded.inserted_rows
     log.record("load", t, "success")
 
-    _snapshot_and_publish(targets, run_ts, report, log)
+    staged = loaded.inserted_rows if loaded.fact_rows is not None else 0
+    _snapshot_and_publish(targets, run_ts, report, log, loaded.inserted, loaded.fact_rows, staged)
     return report
 
 
@@ -176,13 +180,16 @@ def run_week_quarantine(batches: DataFrame, targets: Targets, batch_id: int,
     report.inserted_rows = loaded.inserted_rows
     log.record("load", t, "success")
 
-    _snapshot_and_publish(targets, run_ts, report, log)
+    _snapshot_and_publish(targets, run_ts, report, log, loaded.inserted, loaded.fact_rows, loaded.staged_new)
     return report
 
 
-def _snapshot_and_publish(targets: Targets, run_ts: dt.datetime, report: WeekReport, log: StageLog) -> None:
+def _snapshot_and_publish(targets: Targets, run_ts: dt.datetime, report: WeekReport, log: StageLog,
+                          inserted: DataFrame | None, fact_rows: int | None, inserted_rows: int) -> None:
     t = _now()
-    report.snapshot_rows = append_snapshot(targets.fact.read(), targets.history, run_ts).count()
+    snapshot = append_snapshot_incremental(targets.fact, inserted, targets.history, targets.partials, run_ts,
+                                           fact_rows, inserted_rows if fact_rows is not None else None)
+    report.snapshot_rows = snapshot.count()
     log.record("aggregate", t, "success")
 
     t = _now()

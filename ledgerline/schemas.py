@@ -115,3 +115,17 @@ TARGET_SCHEMAS = {
     "summary_history": SUMMARY_SCHEMA,
     "warehouse_summary": SUMMARY_SCHEMA,
 }
+
+# Exact running sums per summary group, stamped with the run they describe.
+SUMMARY_PARTIALS_SCHEMA = T.StructType(
+    [
+        T.StructField("region", T.StringType()),
+        T.StructField("product_id", T.IntegerType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("quantity_sum", T.LongType()),
+        T.StructField("quantity_n", T.LongType()),
+        T.StructField("amount_sum", T.DecimalType(38, 2)),
+        T.StructField("amount_n", T.LongType()),
+        T.StructField("as_of", T.TimestampNTZType()),
+    ]
+)

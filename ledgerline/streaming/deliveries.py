@@ -19,12 +19,13 @@ from pyspark.sql import types as T
 from ledgerline.functions.columns import region_too_long, winner_order
 from ledgerline.operators.clean import batch_winners, keep_first
 from ledgerline.operators.warehouse import cluster_by_region, rows_to_publish
+from ledgerline.operators.aggregate import merge_partials, partials, summary_from_partials
 from ledgerline.schemas import (
-    AMOUNT_DECIMAL,
     BATCH_COLUMNS,
     BATCH_SCHEMA,
     QUARANTINE_SCHEMA,
     SALE_COLUMNS,
+    SUMMARY_PARTIALS_SCHEMA,
     SUMMARY_SCHEMA,
 )
 from ledgerline.sources.tables import ParquetTable, TableSet, path_exists
@@ -35,16 +36,7 @@ INSERT_SCHEMA = T.StructType(
 )
 
 # Exact partial sums per group, merged as sales arrive.
-PARTIALS_SCHEMA = T.StructType(
-    [
-        T.StructField("region", T.StringType()),
-        T.StructField("product_id", T.IntegerType()),
-        T.StructField("quantity_sum", T.LongType()),
-        T.StructField("quantity_n", T.LongType()),
-        T.StructField("amount_sum", T.DecimalType(38, 2)),
-        T.StructField("amount_n", T.LongType()),
-    ]
-)
+PARTIALS_SCHEMA = T.StructType([f for f in SUMMARY_PARTIALS_SCHEMA.fields if f.name != "as_of"])
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
@@ -70,36 +62,6 @@ def _run_available(stream: DataFrame, handler, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def partials(sales: DataFrame) -> DataFrame:
-    """Exact per-group partial sums of a set of sales."""
-    return sales.groupBy("region", "product_id").agg(
-        F.sum("quantity").cast("bigint").alias("quantity_sum"),
-        F.count("quantity").alias("quantity_n"),
-        F.sum(F.col("sale_amount").cast(AMOUNT_DECIMAL)).cast("decimal(38,2)").alias("amount_sum"),
-        F.count("sale_amount").alias("amount_n"),
-    )
-
-
-def merge_partials(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b).groupBy("region", "product_id").agg(
-        F.sum("quantity_sum").cast("bigint").alias("quantity_sum"),
-        F.sum("quantity_n").cast("bigint").alias("quantity_n"),
-        F.sum("amount_sum").cast("decimal(38,2)").alias("amount_sum"),
-        F.sum("amount_n").cast("bigint").alias("amount_n"),
-    )
-
-
-def summary_from_partials(p: DataFrame) -> DataFrame:
-    total = F.col("amount_sum").cast("double")
-    return p.select(
-        "region",
-        "product_id",
-        F.when(F.col("quantity_n") > 0, F.col("quantity_sum")).alias("total_quantity"),
-        F.when(F.col("amount_n") > 0, total).alias("total_amount"),
-        F.when(F.col("amount_n") > 0, total / F.col("amount_n")).alias("average_sale_amount"),
-    )
-
-
 class StreamingLoad:
     """Load deliveries as they arrive, with quarantine, into a fact table.
 
@@ -212,7 +174,4 @@ __all__ = [
     "StreamingDedupe",
     "StreamingPublish",
     "table_stream",
-    "partials",
-    "merge_partials",
-    "summary_from_partials",
 ]

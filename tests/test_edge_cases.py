@@ -213,3 +213,39 @@ def test_ensure_creates_missing_tables_and_keeps_existing(spark, work_dir):
     fact.append(spark.createDataFrame([sale(1)], SALE_SCHEMA))
     assert fact.ensure() is True and fact.count() == 1
     assert ParquetTable(spark, fact.path, SALE_SCHEMA).read().schema == SALE_SCHEMA
+
+
+def test_incremental_snapshot_equals_a_full_summary_and_recovers_from_drift(spark, work_dir):
+    from ledgerline.operators.snapshots import append_snapshot_incremental
+    from ledgerline.schemas import SUMMARY_PARTIALS_SCHEMA
+    from tests.helpers import multiset
+
+    t, fact = tables(spark, work_dir)
+    history = t.table(spark, "summary_history", SUMMARY_SCHEMA)
+    state = t.table(spark, "summary_partials", SUMMARY_PARTIALS_SCHEMA)
+    fact.append(spark.createDataFrame([sale(1, amount=10.01), sale(2, region=None, amount=None)], SALE_SCHEMA))
+
+    def expected():
+        return multiset(aggregate_sales(fact.read()).collect())
+
+    def snapshot(ts):
+        return multiset(history.read().filter(F.col("aggregation_date") == ts).drop("aggregation_date").collect())
+
+    ts1, ts2, ts3 = (dt.datetime(2024, 7, d, 12, 45) for d in (2, 9, 16))
+    append_snapshot_incremental(fact, None, history, state, ts1)
+    assert snapshot(ts1) == expected()
+
+    new = spark.createDataFrame([sale(3, amount=0.07), sale(4, prod=5, qty=None)], SALE_SCHEMA)
+    fact.append(new)
+    append_snapshot_incremental(fact, new, history, state, ts2)
+    assert snapshot(ts2) == expected()
+
+    # A row written behind the job's back: the partials no longer cover the
+    # fact table, so the state is rebuilt from the whole table.
+    fact.append(spark.createDataFrame([sale(5, amount=1.5)], SALE_SCHEMA))
+    newer = spark.createDataFrame([sale(6, region="East", amount=2.25)], SALE_SCHEMA)
+    fact.append(newer)
+    append_snapshot_incremental(fact, newer, history, state, ts3)
+    assert snapshot(ts3) == expected()
+    # Appending the same stamp again adds nothing.
+    assert append_snapshot_incremental(fact, newer, history, state, ts3).count() == 0
