@@ -235,3 +235,19 @@ __all__ = [
     "scheduled_at",
     "finished_weeks",
 ]
+
+
+def run_generated_week(spark: SparkSession, targets: Targets, batch_id: int, run_ts: dt.datetime,
+                       n: int = 1_000_000, seed: int = 42, first_id: int = 1) -> WeekReport:
+    """The original job end to end: generate a week of sales, then run it.
+
+    The generated batch is written to the raw sales output first (the
+    ``generate`` stage), then cleaned, loaded, summarised and published by
+    ``run_week``. With the same ids every week, only the first run loads any
+    sales; pass a new ``first_id`` to make later weeks new.
+    """
+    from ledgerline.sources.generate import generated_batch
+
+    raw = targets.tables.table(spark, "sales_raw")
+    raw.overwrite(generated_batch(spark, batch_id, run_ts, n, seed, first_id))
+    return run_week(raw.read(), targets, batch_id, run_ts)
