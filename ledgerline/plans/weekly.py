@@ -57,20 +57,25 @@ class Targets:
 
 
 class StageLog:
-    """Appends one row per stage attempt to the run log."""
+    """Collects one row per stage attempt and appends them to the run log.
+
+    Rows are written together when the run ends or fails (``flush``). Every
+    stage is idempotent, so a run killed before its flush only makes the
+    restart repeat stages that change nothing.
+    """
 
     def __init__(self, targets: Targets, batch_id: int, logical_date: dt.datetime):
         self.targets = targets
         self.batch_id = batch_id
         self.logical_date = logical_date
         self.attempts: dict[str, int] = {}
+        self.pending: list[tuple] = []
         log = targets.run_log
         if log.exists():
             prior = log.read().filter(F.col("batch_id") == batch_id).groupBy("stage").agg(F.max("attempt"))
             self.attempts = {r[0]: r[1] for r in prior.collect()}
 
     def record(self, stage: str, started: dt.datetime, state: str, message: str | None = None) -> None:
-        log = self.targets.run_log
         attempt = self.attempts.get(stage, 0) + 1
         self.attempts[stage] = attempt
         row = (
@@ -84,7 +89,12 @@ class StageLog:
             state,
             message,
         )
-        log.append(self.targets.spark.createDataFrame([row], RUN_TASK_SCHEMA))
+        self.pending.append(row)
+
+    def flush(self) -> None:
+        if self.pending:
+            self.targets.run_log.append(self.targets.spark.createDataFrame(self.pending, RUN_TASK_SCHEMA))
+            self.pending = []
 
 
 def scheduled_at(batches: DataFrame, batch_id: int) -> dt.datetime:
@@ -115,8 +125,25 @@ class WeekReport:
         return asdict(self)
 
 
-def run_week(batches: DataFrame, targets: Targets, batch_id: int,
-             run_ts: dt.datetime | None = None) -> WeekReport:
+def _logged(stages):
+    """Run a week's stages and always write the stage log, even on failure."""
+
+    def run(batches: DataFrame, targets: Targets, batch_id: int, run_ts: dt.datetime | None = None) -> WeekReport:
+        run_ts = run_ts or scheduled_at(batches, batch_id)
+        log = StageLog(targets, batch_id, run_ts)
+        try:
+            return stages(batches, targets, batch_id, run_ts, log)
+        finally:
+            log.flush()
+
+    run.__doc__ = stages.__doc__
+    run.__name__ = stages.__name__
+    return run
+
+
+@_logged
+def run_week(batches: DataFrame, targets: Targets, batch_id: int, run_ts: dt.datetime,
+              log: StageLog) -> WeekReport:
     """One week as the original job runs it: all or nothing.
 
     The batch is cleaned (one winner per sale_id, date as text) and written to
@@ -124,8 +151,6 @@ def run_week(batches: DataFrame, targets: Targets, batch_id: int,
     row has a null key or a region over 20 characters nothing is loaded and
     the snapshot and publish steps are skipped.
     """
-    run_ts = run_ts or scheduled_at(batches, batch_id)
-    log = StageLog(targets, batch_id, run_ts)
     report = WeekReport(batch_id)
     t = _now()
     targets.ensure()
@@ -159,11 +184,11 @@ def run_week(batches: DataFrame, targets: Targets, batch_id: int,
     return report
 
 
-def run_week_quarantine(batches: DataFrame, targets: Targets, batch_id: int,
-                        run_ts: dt.datetime | None = None) -> WeekReport:
+
+@_logged
+def run_week_quarantine(batches: DataFrame, targets: Targets, batch_id: int, run_ts: dt.datetime,
+                         log: StageLog) -> WeekReport:
     """One week with bad rows quarantined instead of failing the load."""
-    run_ts = run_ts or scheduled_at(batches, batch_id)
-    log = StageLog(targets, batch_id, run_ts)
     report = WeekReport(batch_id)
     t = _now()
     targets.ensure()
@@ -184,6 +209,7 @@ def run_week_quarantine(batches: DataFrame, targets: Targets, batch_id: int,
     return report
 
 
+
 def _snapshot_and_publish(targets: Targets, run_ts: dt.datetime, report: WeekReport, log: StageLog,
                           inserted: DataFrame | None, fact_rows: int | None, inserted_rows: int) -> None:
     t = _now()
