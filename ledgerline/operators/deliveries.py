@@ -42,13 +42,17 @@ def late_sales(batches: DataFrame) -> DataFrame:
 
 
 def region_spellings(batches: DataFrame, fact: DataFrame) -> DataFrame:
-    """Every distinct region value over deliveries and facts, with its use."""
-    b = batches.groupBy("region").agg(F.count(F.lit(1)).alias("batch_rows"))
-    f = fact.groupBy("region").agg(F.count(F.lit(1)).alias("fact_rows"))
-    both = b.join(f, b["region"].eqNullSafe(f["region"]), "full").select(
-        F.coalesce(b["region"], f["region"]).alias("region"),
-        F.coalesce("batch_rows", F.lit(0)).cast("bigint").alias("batch_rows"),
-        F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
+    """Every distinct region value over deliveries and facts, with its use.
+
+    Both tables' regions are unioned with a source flag and counted in one
+    aggregation, so there is one shuffle and a null region groups naturally.
+    """
+    regions = batches.select("region", F.lit(True).alias("__batch")).unionByName(
+        fact.select("region", F.lit(False).alias("__batch"))
+    )
+    both = regions.groupBy("region").agg(
+        F.count_if(F.col("__batch")).alias("batch_rows"),
+        F.count_if(~F.col("__batch")).alias("fact_rows"),
     )
     length = F.char_length("region")
     return both.select(
@@ -112,16 +116,10 @@ def resent_keys(batches: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def hot_keys(batches: DataFrame) -> DataFrame:
-    """Rows per sale_id over all deliveries, for sizing the dedupe shuffle."""
-    return batches.groupBy("sale_id").agg(F.count(F.lit(1)).alias("rows"))
-
-
 __all__ = [
     "batch_profile",
     "conflicting_keys",
     "late_sales",
     "region_spellings",
     "resent_keys",
-    "hot_keys",
 ]

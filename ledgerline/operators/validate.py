@@ -22,13 +22,20 @@ def _unpivot_counts(df: DataFrame, ids: list[str], names: list[str], label: str,
 def check_constraints(batches: DataFrame) -> DataFrame:
     """Per batch and rule, the raw rows that break the fact table's rules.
 
-    ``repeated_key`` counts rows beyond the first per non-null key: the batch's
-    non-null-key rows minus its distinct non-null keys.
+    Two aggregation levels: rows per (batch, key) first, then per batch.
+    ``repeated_key`` is the rows beyond the first of each non-null key. Each
+    level pre-aggregates before its shuffle, and no row is duplicated the way
+    a distinct count beside plain counts would.
     """
-    per_batch = batches.groupBy("batch_id").agg(
-        F.count_if(F.col("sale_id").isNull()).alias("null_key"),
-        (F.count("sale_id") - F.count_distinct("sale_id")).alias("repeated_key"),
-        F.count_if(region_too_long("region")).alias("region_too_long"),
+    per_key = batches.groupBy("batch_id", "sale_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(region_too_long("region")).alias("long_rows"),
+    )
+    keyed = F.col("sale_id").isNotNull()
+    per_batch = per_key.groupBy("batch_id").agg(
+        F.sum(F.when(~keyed, F.col("rows")).otherwise(0)).alias("null_key"),
+        F.sum(F.when(keyed, F.col("rows") - 1).otherwise(0)).alias("repeated_key"),
+        F.sum("long_rows").alias("region_too_long"),
     )
     return _unpivot_counts(per_batch, ["batch_id"], KEY_RULES, "rule", "violations").select(
         "batch_id", "rule", F.col("violations").cast("bigint")
