@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import region_too_long
@@ -57,8 +59,10 @@ def insert_if_absent(conformed: DataFrame, fact: ParquetTable, staging: ParquetT
     Rules: no row of the batch may have a region over 20 characters (stored key
     or not); no new row may have a null key; no new key may occur twice.
     """
-    too_long = conformed.filter(region_too_long("region")).count()
-    staging.overwrite(new_rows(conformed, fact.read()).select(*SALE_COLUMNS))
+    batch = Observation(f"batch-{uuid.uuid4().hex}")
+    observed = conformed.observe(batch, F.count_if(region_too_long("region")).alias("too_long"))
+    staging.overwrite(new_rows(observed, fact.read()).select(*SALE_COLUMNS))
+    too_long = batch.get["too_long"]
     staged = staging.read()
     counts = staged.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -124,17 +128,24 @@ def quarantine_load(rows: DataFrame, fact: ParquetTable, quarantine: ParquetTabl
     The classification is written once to ``staging`` so the quarantine
     append, the fact append and the counts all read the same rows.
     """
-    staging.overwrite(classify_batch(rows, fact.read()))
+    # The counts are observed while the classification is written, so neither
+    # the delivery nor the staged rows are scanned again just to count them.
+    raw = Observation(f"raw-{uuid.uuid4().hex}")
+    classes = Observation(f"classes-{uuid.uuid4().hex}")
+    observed_rows = rows.observe(raw, F.count(F.lit(1)).alias("rows"))
+    classified = classify_batch(observed_rows, fact.read()).observe(
+        classes,
+        F.count_if(F.col("status").isin(*QUARANTINE_REASONS)).alias("quarantined"),
+        F.count_if(F.col("status") == "stored").alias("stored"),
+        F.count_if(F.col("status") == "new").alias("new"),
+    )
+    staging.overwrite(classified)
     staged = staging.read()
-    raw_rows = rows.count()
+    raw_rows = raw.get["rows"]
+    counts = classes.get
     quarantine.append(
         staged.filter(F.col("status").isin(*QUARANTINE_REASONS)).withColumnRenamed("status", "reason")
     )
-    counts = staged.agg(
-        F.count_if(F.col("status").isin(*QUARANTINE_REASONS)).alias("quarantined"),
-        F.count_if(F.col("status") == "stored").alias("stored"),
-        F.count_if(F.col("status") == "new").alias("new"),
-    ).first()
     inserted, fact_rows = 0, None
     new = staged.filter(F.col("status") == "new").select(*SALE_COLUMNS)
     if counts["new"] > 0:

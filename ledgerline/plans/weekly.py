@@ -13,7 +13,7 @@ import datetime as dt
 import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import region_too_long
@@ -156,22 +156,25 @@ def run_week(batches: DataFrame, targets: Targets, batch_id: int, run_ts: dt.dat
     targets.ensure()
     log.record("create", t, "success")
 
-    t = _now()
-    raw = batch_of(batches, batch_id)
-    report.raw_rows = raw.count()
-    log.record("generate", t, "success")
+    # Row counts are observed during the clean write instead of extra scans.
+    raw_seen = Observation(f"raw-{uuid.uuid4().hex}")
+    clean_seen = Observation(f"clean-{uuid.uuid4().hex}")
+    raw = batch_of(batches, batch_id).observe(raw_seen, F.count(F.lit(1)).alias("rows"))
+    log.record("generate", _now(), "success")
 
     t = _now()
-    targets.clean_output.overwrite(clean_sales(raw))
+    cleaned = clean_sales(raw).observe(
+        clean_seen,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(region_too_long("region") | F.col("sale_id").isNull()).alias("bad"),
+    )
+    targets.clean_output.overwrite(cleaned)
+    report.raw_rows = raw_seen.get["rows"]
+    report.clean_rows, report.violations = clean_seen.get["rows"], clean_seen.get["bad"]
     log.record("clean", t, "success")
 
     t = _now()
     conformed = conform_sales(targets.clean_output.read())
-    checks = conformed.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(region_too_long("region") | F.col("sale_id").isNull()).alias("bad"),
-    ).first()
-    report.clean_rows, report.violations = checks["rows"], checks["bad"]
     if report.violations:
         log.record("load", t, "failed", f"{report.violations} cleaned rows break the fact table's rules")
         return report
