@@ -46,7 +46,6 @@ class LoadResult:
     repeated_key: int
     inserted_rows: int
     inserted: DataFrame | None = None
-    fact_rows: int | None = None
 
     @property
     def violations(self) -> int:
@@ -79,10 +78,7 @@ def insert_if_absent(conformed: DataFrame, fact: ParquetTable, staging: ParquetT
     if result.violations == 0:
         result.inserted = staged
         if counts["rows"] > 0:
-            before = fact.count()
-            fact.append(staged)
-            result.fact_rows = fact.count()
-            result.inserted_rows = result.fact_rows - before
+            result.inserted_rows = fact.append(staged)
     return result
 
 
@@ -95,7 +91,6 @@ class QuarantineResult:
     stored_keys: int
     inserted_rows: int
     inserted: DataFrame | None = None
-    fact_rows: int | None = None
     staged_new: int = 0
 
 
@@ -146,12 +141,8 @@ def quarantine_load(rows: DataFrame, fact: ParquetTable, quarantine: ParquetTabl
     quarantine.append(
         staged.filter(F.col("status").isin(*QUARANTINE_REASONS)).withColumnRenamed("status", "reason")
     )
-    inserted, fact_rows = 0, None
+    inserted = 0
     new = staged.filter(F.col("status") == "new").select(*SALE_COLUMNS)
     if counts["new"] > 0:
-        before = fact.count()
-        fact.append(new)
-        fact_rows = fact.count()
-        inserted = fact_rows - before
-    return QuarantineResult(raw_rows, counts["quarantined"], counts["stored"], inserted, new, fact_rows,
-                            counts["new"])
+        inserted = fact.append(new)
+    return QuarantineResult(raw_rows, counts["quarantined"], counts["stored"], inserted, new, counts["new"])

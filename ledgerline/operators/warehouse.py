@@ -85,10 +85,8 @@ def publish(history: ParquetTable, warehouse: ParquetTable, staging: ParquetTabl
         rows = preview(rows, limit).drop("position")
     staging.overwrite(rows)
     sent = staging.read().count()
-    before = warehouse.count()
-    if sent:
-        warehouse.append(cluster_by_region(staging.read()))
-    return PublishResult(sent, warehouse.count() - before)
+    received = warehouse.append(cluster_by_region(staging.read())) if sent else 0
+    return PublishResult(sent, received)
 
 
 def preview(history: DataFrame, n: int = 100) -> DataFrame:

@@ -182,8 +182,7 @@ def run_week(batches: DataFrame, targets: Targets, batch_id: int, run_ts: dt.dat
     report.inserted_rows = loaded.inserted_rows
     log.record("load", t, "success")
 
-    staged = loaded.inserted_rows if loaded.fact_rows is not None else 0
-    _snapshot_and_publish(targets, run_ts, report, log, loaded.inserted, loaded.fact_rows, staged)
+    _snapshot_and_publish(targets, run_ts, report, log, loaded.inserted, loaded.inserted_rows)
     return report
 
 
@@ -208,16 +207,16 @@ def run_week_quarantine(batches: DataFrame, targets: Targets, batch_id: int, run
     report.inserted_rows = loaded.inserted_rows
     log.record("load", t, "success")
 
-    _snapshot_and_publish(targets, run_ts, report, log, loaded.inserted, loaded.fact_rows, loaded.staged_new)
+    _snapshot_and_publish(targets, run_ts, report, log, loaded.inserted, loaded.staged_new)
     return report
 
 
 
 def _snapshot_and_publish(targets: Targets, run_ts: dt.datetime, report: WeekReport, log: StageLog,
-                          inserted: DataFrame | None, fact_rows: int | None, inserted_rows: int) -> None:
+                          inserted: DataFrame | None, inserted_rows: int) -> None:
     t = _now()
     snapshot = append_snapshot_incremental(targets.fact, inserted, targets.history, targets.partials, run_ts,
-                                           fact_rows, inserted_rows if fact_rows is not None else None)
+                                           inserted_rows=inserted_rows)
     report.snapshot_rows = snapshot.count()
     log.record("aggregate", t, "success")
 

@@ -85,9 +85,34 @@ class ParquetTable:
     def count(self) -> int:
         return self.read().count() if self.exists() else 0
 
-    def append(self, df: DataFrame) -> None:
+    def data_files(self) -> set[str]:
+        """The table's Parquet files (a listing; no file is opened)."""
+        if not self.exists():
+            return set()
+        p, fs = _fs_path(self.spark, self.path)
+        status = fs.getFileStatus(p)
+        if not status.isDirectory():
+            return {str(status.getPath().toString())}
+        return {
+            str(f.getPath().toString())
+            for f in fs.listStatus(p)
+            if f.isFile() and f.getPath().getName().endswith(".parquet")
+        }
+
+    def append(self, df: DataFrame) -> int:
+        """Append the rows and return how many the table gained, read back.
+
+        Only the files this write added are read back (their footers give the
+        count), so the cost does not grow with the table.
+        """
         cols = [f.name for f in self.schema.fields] if self.schema is not None else df.columns
+        before = self.data_files()
         df.select(*cols).write.mode("append").parquet(self.path)
+        added = sorted(self.data_files() - before)
+        if not added:
+            return 0
+        reader = self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
+        return reader.parquet(*added).count()
 
     def overwrite(self, df: DataFrame) -> None:
         dest = qualified(self.spark, self.path).rstrip("/") + "/"
