@@ -30,18 +30,30 @@ from ledgerline.schemas import (
     SUMMARY_PARTIALS_SCHEMA,
     SUMMARY_SCHEMA,
 )
-from ledgerline.sources.tables import ParquetTable, TableSet
+from ledgerline.sources.tables import LayeredTable, ParquetTable, TableSet
 
 
 class Targets:
-    """The tables a weekly run reads and writes, all in one ``TableSet``."""
+    """The tables a weekly run reads and writes, all in one ``TableSet``.
 
-    def __init__(self, spark: SparkSession, tables: TableSet):
+    With ``base``, the fact, history and warehouse tables are layered: the
+    base folder's tables are read but never written, and appends go to
+    ``tables``. That runs the job against tables it must leave untouched
+    without copying them.
+    """
+
+    def __init__(self, spark: SparkSession, tables: TableSet, base: TableSet | None = None):
         self.spark = spark
         self.tables = tables
-        self.fact = tables.table(spark, "fact_sales", SALE_SCHEMA)
-        self.history = tables.table(spark, "summary_history", SUMMARY_SCHEMA)
-        self.warehouse = tables.table(spark, "warehouse_summary", SUMMARY_SCHEMA)
+
+        def target(name, schema):
+            if base is None:
+                return tables.table(spark, name, schema)
+            return LayeredTable(spark, base.path(name), tables.path(name), schema)
+
+        self.fact = target("fact_sales", SALE_SCHEMA)
+        self.history = target("summary_history", SUMMARY_SCHEMA)
+        self.warehouse = target("warehouse_summary", SUMMARY_SCHEMA)
         self.quarantine = tables.table(spark, "quarantine", QUARANTINE_SCHEMA)
         self.run_log = tables.table(spark, "run_tasks", RUN_TASK_SCHEMA)
         self.clean_output = tables.table(spark, "sales_clean", CLEAN_BATCH_SCHEMA)

@@ -1,9 +1,10 @@
-"""Weekly runs and their steps, on working copies of the stored tables.
+"""Weekly runs and their steps, layered over the stored tables.
 
 Steps that write (load, append, publish) never touch the tables they are
-given: the targets are first copied into a fresh workspace under the shared
-work root, and the step writes there. The returned frame reads its result
-back from the targets.
+given. Each job gets a fresh workspace under the shared work root; its
+targets read the given tables plus what the job appended, and appends land
+in the workspace only, so nothing is copied. The returned frame reads its
+result back from the targets.
 """
 
 from __future__ import annotations
@@ -20,17 +21,15 @@ from ledgerline.operators.snapshots import append_snapshot as append_snapshot_op
 from ledgerline.operators.warehouse import publish
 from ledgerline.plans.weekly import Targets, replay_weeks, run_week, run_week_quarantine, scheduled_at
 from ledgerline.schemas import SALE_COLUMNS, TARGET_SCHEMAS
-from ledgerline.sources.tables import TableSet, copy_tables, new_workspace
+from ledgerline.sources.tables import TableSet, new_workspace
 
 DEFAULT_WEEK = 7
 
 TARGET_NAMES = ["fact_sales", "summary_history", "warehouse_summary"]
 
 
-def _targets(spark: SparkSession, tables_dir: str, label: str, names: list[str] = TARGET_NAMES) -> Targets:
-    ws = new_workspace(spark, label)
-    copy_tables(spark, TableSet(tables_dir), ws, names)
-    return Targets(spark, ws)
+def _targets(spark: SparkSession, tables_dir: str, label: str) -> Targets:
+    return Targets(spark, new_workspace(spark, label), base=TableSet(tables_dir))
 
 
 def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +104,7 @@ def rerun_is_idempotent(spark: SparkSession, tables_dir: str, week: int = DEFAUL
 
 def load_new_sales(spark: SparkSession, tables_dir: str, week: int = DEFAULT_WEEK) -> DataFrame:
     """Insert one cleaned week's unseen keys all or nothing; counts per rule."""
-    targets = _targets(spark, tables_dir, f"load-{week}", ["fact_sales"])
+    targets = _targets(spark, tables_dir, f"load-{week}")
     cleaned = clean.clean_sales(clean.batch_of(_batches(spark, tables_dir), week))
     conformed = targets.staging("conformed")
     conformed.overwrite(clean.conform_sales(cleaned))
@@ -117,7 +116,7 @@ def load_new_sales(spark: SparkSession, tables_dir: str, week: int = DEFAULT_WEE
 
 def load_with_quarantine(spark: SparkSession, tables_dir: str, week: int = DEFAULT_WEEK) -> DataFrame:
     """Insert one week's valid unseen winners; the rows appended to the fact table."""
-    targets = _targets(spark, tables_dir, f"quarantine-load-{week}", ["fact_sales"])
+    targets = _targets(spark, tables_dir, f"quarantine-load-{week}")
     targets.quarantine.ensure()
     staging = targets.staging("classify")
     quarantine_load(clean.batch_of(_batches(spark, tables_dir), week), targets.fact, targets.quarantine, staging)
@@ -130,12 +129,12 @@ DEFAULT_RUN_TS = dt.datetime(2026, 9, 1, 12, 45, 0)
 
 def append_snapshot(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Summarise the fact table, stamp it and append it to a copy of the history once."""
-    targets = _targets(spark, tables_dir, "append-snapshot", ["fact_sales", "summary_history"])
+    targets = _targets(spark, tables_dir, "append-snapshot")
     return append_snapshot_op(targets.fact.read(), targets.history, run_ts)
 
 
 def _publish(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
-    targets = _targets(spark, tables_dir, f"publish-{mode}", ["summary_history", "warehouse_summary"])
+    targets = _targets(spark, tables_dir, f"publish-{mode}")
     staging = targets.staging("publish")
     result = publish(targets.history, targets.warehouse, staging, mode=mode)
     if not result.complete:

@@ -1,9 +1,9 @@
 """Streaming jobs over the deliveries and the history, run until the input is drained.
 
-Each job copies the table it appends to into a fresh workspace, runs its
-stream with an ``availableNow`` trigger and a checkpoint there, and returns
-what the stream produced. Rerunning a stream from the same checkpoint adds
-nothing twice.
+Each job layers the table it appends to over a fresh workspace (reads see
+the given table, appends land in the workspace), runs its stream with an
+``availableNow`` trigger and a checkpoint there, and returns what the stream
+produced. Rerunning a stream from the same checkpoint adds nothing twice.
 """
 
 from __future__ import annotations
@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.schemas import SALE_SCHEMA, SUMMARY_SCHEMA
-from ledgerline.sources.tables import TableSet, copy_tables, new_workspace
+from ledgerline.sources.tables import LayeredTable, TableSet, new_workspace
 from ledgerline.streaming.deliveries import StreamingDedupe, StreamingLoad, StreamingPublish
 
 
 def _load(spark: SparkSession, tables_dir: str, label: str, summary: bool) -> StreamingLoad:
     ws = new_workspace(spark, label)
-    copy_tables(spark, TableSet(tables_dir), ws, ["fact_sales"])
-    job = StreamingLoad(spark, ws, ws.table(spark, "fact_sales", SALE_SCHEMA), summary=summary)
+    fact = LayeredTable(spark, TableSet(tables_dir).path("fact_sales"), ws.path("fact_sales"), SALE_SCHEMA)
+    job = StreamingLoad(spark, ws, fact, summary=summary)
     job.run(TableSet(tables_dir).path("sale_batches"), ws.path("_checkpoint"))
     return job
 
@@ -44,7 +44,8 @@ def stream_dedupe_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_publish_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History snapshots published to a copy of the warehouse as they stream in."""
     ws = new_workspace(spark, "stream-publish")
-    copy_tables(spark, TableSet(tables_dir), ws, ["warehouse_summary"])
-    job = StreamingPublish(spark, ws, ws.table(spark, "warehouse_summary", SUMMARY_SCHEMA))
+    warehouse = LayeredTable(spark, TableSet(tables_dir).path("warehouse_summary"), ws.path("warehouse_summary"),
+                             SUMMARY_SCHEMA)
+    job = StreamingPublish(spark, ws, warehouse)
     job.run(TableSet(tables_dir).path("summary_history"), ws.path("_checkpoint"))
     return job.result()

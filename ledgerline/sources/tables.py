@@ -87,7 +87,7 @@ class ParquetTable:
 
     def data_files(self) -> set[str]:
         """The table's Parquet files (a listing; no file is opened)."""
-        if not self.exists():
+        if not path_exists(self.spark, self.path):
             return set()
         p, fs = _fs_path(self.spark, self.path)
         status = fs.getFileStatus(p)
@@ -122,6 +122,35 @@ class ParquetTable:
         df.write.mode("overwrite").parquet(self.path)
 
 
+class LayeredTable(ParquetTable):
+    """A read-only base table with an append-only layer on top.
+
+    Reads see the base and everything appended since, in one scan; appends go
+    to the layer only. A job can therefore run its appends against a table it
+    must not modify without copying it first, whatever the table's size.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, layer: str, schema: T.StructType | None = None):
+        super().__init__(spark, layer, schema)
+        self.base = base
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.base) or path_exists(self.spark, self.path)
+
+    def ensure(self) -> bool:
+        if path_exists(self.spark, self.base):
+            return True
+        return super().ensure()
+
+    def read(self) -> DataFrame:
+        paths = [p for p in (self.base, self.path) if path_exists(self.spark, p)]
+        reader = self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
+        return reader.parquet(*paths)
+
+    def overwrite(self, df: DataFrame) -> None:
+        raise ValueError(f"{self.base} is read-only here; a layered table only takes appends")
+
+
 def new_workspace(spark: SparkSession, label: str) -> TableSet:
     """A fresh, uniquely named folder of tables under the shared work root."""
     root = f"{shared_work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

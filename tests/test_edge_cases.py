@@ -249,3 +249,36 @@ def test_incremental_snapshot_equals_a_full_summary_and_recovers_from_drift(spar
     assert snapshot(ts3) == expected()
     # Appending the same stamp again adds nothing.
     assert append_snapshot_incremental(fact, newer, history, state, ts3).count() == 0
+
+
+def test_a_layered_table_reads_its_base_and_never_writes_it(spark, work_dir):
+    from ledgerline.sources.tables import LayeredTable
+
+    base = TableSet(os.path.join(work_dir, "base")).table(spark, "fact_sales", SALE_SCHEMA)
+    base.append(spark.createDataFrame([sale(1), sale(2)], SALE_SCHEMA))
+    files = base.data_files()
+    layered = LayeredTable(spark, base.path, os.path.join(work_dir, "layer"), SALE_SCHEMA)
+    assert layered.exists() and layered.count() == 2
+    assert layered.append(spark.createDataFrame([sale(3)], SALE_SCHEMA)) == 1
+    assert layered.count() == 3 and base.count() == 2 and base.data_files() == files
+    with pytest.raises(ValueError):
+        layered.overwrite(layered.read())
+
+
+def test_cluster_by_region_writes_non_overlapping_sorted_files(spark, small_dir, work_dir):
+    from ledgerline.operators.warehouse import cluster_by_region
+
+    out = os.path.join(work_dir, "clustered")
+    cluster_by_region(TableSet(small_dir).read(spark, "warehouse_summary"), 4).write.parquet(out)
+    df = spark.read.parquet(out).withColumn("file", F.col("_metadata.file_path"))
+    ranges = sorted(
+        (r["lo"], r["hi"]) for r in df.groupBy("file").agg(
+            F.min(F.struct("region", "product_id")).alias("lo"), F.max(F.struct("region", "product_id")).alias("hi")
+        ).collect()
+    )
+    assert len(ranges) > 1
+    for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
+        assert tuple(hi) < tuple(lo)
+    for f in [r.file for r in df.select("file").distinct().collect()]:
+        keys = [(r.region, r.product_id) for r in spark.read.parquet(f).collect()]
+        assert keys == sorted(keys)
