@@ -138,9 +138,11 @@ def quarantine_load(rows: DataFrame, fact: ParquetTable, quarantine: ParquetTabl
     staged = staging.read()
     raw_rows = raw.get["rows"]
     counts = classes.get
-    quarantine.append(
-        staged.filter(F.col("status").isin(*QUARANTINE_REASONS)).withColumnRenamed("status", "reason")
-    )
+    if counts["quarantined"]:
+        quarantine.append(
+            staged.filter(F.col("status").isin(*QUARANTINE_REASONS)).withColumnRenamed("status", "reason"),
+            read_back=False,
+        )
     inserted = 0
     new = staged.filter(F.col("status") == "new").select(*SALE_COLUMNS)
     if counts["new"] > 0:

@@ -8,9 +8,10 @@ idempotent and finishes a copy that stopped partway).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import to_warehouse_form, truncate_to_second
@@ -83,8 +84,9 @@ def publish(history: ParquetTable, warehouse: ParquetTable, staging: ParquetTabl
         raise ValueError(f"unknown publish mode {mode!r}")
     if limit is not None:
         rows = preview(rows, limit).drop("position")
-    staging.overwrite(rows)
-    sent = staging.read().count()
+    staged = Observation(f"publish-{uuid.uuid4().hex}")
+    staging.overwrite(rows.observe(staged, F.count(F.lit(1)).alias("rows")))
+    sent = staged.get["rows"]
     received = warehouse.append(cluster_by_region(staging.read())) if sent else 0
     return PublishResult(sent, received)
 

@@ -105,7 +105,8 @@ class StageLog:
 
     def flush(self) -> None:
         if self.pending:
-            self.targets.run_log.append(self.targets.spark.createDataFrame(self.pending, RUN_TASK_SCHEMA))
+            rows = self.targets.spark.createDataFrame(self.pending, RUN_TASK_SCHEMA)
+            self.targets.run_log.append(rows, read_back=False)
             self.pending = []
 
 
@@ -227,9 +228,8 @@ def run_week_quarantine(batches: DataFrame, targets: Targets, batch_id: int, run
 def _snapshot_and_publish(targets: Targets, run_ts: dt.datetime, report: WeekReport, log: StageLog,
                           inserted: DataFrame | None, inserted_rows: int) -> None:
     t = _now()
-    snapshot = append_snapshot_incremental(targets.fact, inserted, targets.history, targets.partials, run_ts,
-                                           inserted_rows=inserted_rows)
-    report.snapshot_rows = snapshot.count()
+    report.snapshot_rows = append_snapshot_incremental(targets.fact, inserted, targets.history, targets.partials,
+                                                       run_ts, inserted_rows=inserted_rows)
     log.record("aggregate", t, "success")
 
     t = _now()

@@ -99,13 +99,17 @@ class ParquetTable:
             if f.isFile() and f.getPath().getName().endswith(".parquet")
         }
 
-    def append(self, df: DataFrame) -> int:
+    def append(self, df: DataFrame, read_back: bool = True) -> int | None:
         """Append the rows and return how many the table gained, read back.
 
         Only the files this write added are read back (their footers give the
-        count), so the cost does not grow with the table.
+        count), so the cost does not grow with the table. With
+        ``read_back=False`` nothing is counted and None is returned.
         """
         cols = [f.name for f in self.schema.fields] if self.schema is not None else df.columns
+        if not read_back:
+            df.select(*cols).write.mode("append").parquet(self.path)
+            return None
         before = self.data_files()
         df.select(*cols).write.mode("append").parquet(self.path)
         added = sorted(self.data_files() - before)

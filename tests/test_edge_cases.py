@@ -248,7 +248,7 @@ def test_incremental_snapshot_equals_a_full_summary_and_recovers_from_drift(spar
     append_snapshot_incremental(fact, newer, history, state, ts3)
     assert snapshot(ts3) == expected()
     # Appending the same stamp again adds nothing.
-    assert append_snapshot_incremental(fact, newer, history, state, ts3).count() == 0
+    assert append_snapshot_incremental(fact, newer, history, state, ts3) == 0
 
 
 def test_a_layered_table_reads_its_base_and_never_writes_it(spark, work_dir):
