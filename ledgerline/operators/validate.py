@@ -81,3 +81,11 @@ def quarantined_rows(batches: DataFrame) -> DataFrame:
     winners = batch_winners(batches.filter(F.col("sale_id").isNotNull()))
     too_long = winners.filter(region_too_long("region")).withColumn("reason", F.lit("region_too_long"))
     return null_keys.unionByName(too_long)
+
+
+def quarantine_summary(batches: DataFrame) -> DataFrame:
+    """Per batch and reason: rows the quarantine load rejects, and their distinct keys."""
+    return quarantined_rows(batches).groupBy("batch_id", "reason").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("sale_id").alias("keys"),
+    )

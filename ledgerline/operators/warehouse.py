@@ -122,6 +122,23 @@ def warehouse_orphans(warehouse: DataFrame, history: DataFrame) -> DataFrame:
     return warehouse_dedupe(warehouse).join(known, SUMMARY_COLUMNS, "left_anti")
 
 
+def publish_backlog(history: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Per history stamp: keys it holds, keys the warehouse has, keys still to publish.
+
+    Keys are (aggregation_date cut to the second, region in warehouse form,
+    product_id). Both sides are reduced to distinct keys first, so the one
+    join never multiplies rows.
+    """
+    keys = to_warehouse_form(history).select(*PUBLISH_KEYS).distinct()
+    held = warehouse.select(*PUBLISH_KEYS).distinct().withColumn("__held", F.lit(True))
+    both = keys.join(held, PUBLISH_KEYS, "left")
+    return both.groupBy("aggregation_date").agg(
+        F.count(F.lit(1)).alias("history_keys"),
+        F.count("__held").alias("published_keys"),
+        F.count_if(F.col("__held").isNull()).alias("missing_keys"),
+    )
+
+
 def reconcile_counts(history: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Rows per whole-second stamp on each side, and the warehouse's copies ratio."""
     h = history.groupBy(truncate_to_second("aggregation_date").alias("aggregation_date")).agg(

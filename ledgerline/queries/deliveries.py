@@ -76,6 +76,11 @@ def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate.quarantined_rows(_batches(spark, tables_dir).select(*BATCH_COLUMNS))
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and keys the quarantine load rejects, per batch and reason."""
+    return validate.quarantine_summary(_batches(spark, tables_dir).select(*BATCH_COLUMNS))
+
+
 def conflicting_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys delivered in more than one version within a batch."""
     return deliveries.conflicting_keys(_batches(spark, tables_dir))

@@ -69,6 +69,11 @@ def warehouse_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.warehouse_orphans(_warehouse(spark, tables_dir), _history(spark, tables_dir))
 
 
+def publish_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per history snapshot, the keys the warehouse still lacks."""
+    return warehouse.publish_backlog(_history(spark, tables_dir), _warehouse(spark, tables_dir))
+
+
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History and warehouse row counts per whole-second stamp."""
     return warehouse.reconcile_counts(_history(spark, tables_dir), _warehouse(spark, tables_dir))
