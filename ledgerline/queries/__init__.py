@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
-    """The SQL that states a job's result over the same tables, if there is one."""
+def result_sql(name: str) -> str | None:
+    """The DuckDB SQL that states a job's result over the same tables, if there is one."""
     f = resources.files(__package__).joinpath("sql", f"{name}.sql")
     return f.read_text() if f.is_file() else None
