@@ -1,7 +1,8 @@
 """Named jobs, each a function of (spark, tables_dir) returning a DataFrame.
 
 ``tables_dir`` is a folder holding the tables as ``<name>.parquet``. Jobs that
-write work on copies under the shared work root and never modify the folder.
+write append to layers in a workspace under the shared work root and never
+modify the folder.
 """
 
 from __future__ import annotations

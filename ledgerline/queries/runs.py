@@ -61,7 +61,7 @@ def _report(spark: SparkSession, reports: list, columns: list[str]) -> DataFrame
 
 
 def weekly_run(spark: SparkSession, tables_dir: str, week: int = DEFAULT_WEEK) -> DataFrame:
-    """One pending week end to end, all or nothing, on copies of the targets."""
+    """One pending week end to end, all or nothing, layered over the given tables."""
     targets = _targets(spark, tables_dir, f"weekly-run-{week}")
     report = run_week(_batches(spark, tables_dir), targets, week)
     return _report(spark, [report], ["batch_id", "raw_rows", "clean_rows", "violations", "inserted_rows",
@@ -69,7 +69,7 @@ def weekly_run(spark: SparkSession, tables_dir: str, week: int = DEFAULT_WEEK) -
 
 
 def weekly_run_quarantine(spark: SparkSession, tables_dir: str, week: int = DEFAULT_WEEK) -> DataFrame:
-    """One pending week with bad rows quarantined, on copies of the targets."""
+    """One pending week with bad rows quarantined, layered over the given tables."""
     targets = _targets(spark, tables_dir, f"weekly-quarantine-{week}")
     report = run_week_quarantine(_batches(spark, tables_dir), targets, week)
     return _report(spark, [report], ["batch_id", "raw_rows", "quarantined_rows", "stored_keys", "inserted_rows",
@@ -128,7 +128,7 @@ DEFAULT_RUN_TS = dt.datetime(2026, 9, 1, 12, 45, 0)
 
 
 def append_snapshot(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Summarise the fact table, stamp it and append it to a copy of the history once."""
+    """Summarise the fact table, stamp it and append it to the history's layer once."""
     targets = _targets(spark, tables_dir, "append-snapshot")
     return append_snapshot_op(targets.fact.read(), targets.history, run_ts)
 
@@ -145,12 +145,12 @@ def _publish(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
 
 
 def publish_full(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy the entire history to a copy of the warehouse; the rows appended."""
+    """Append the entire history to the warehouse's layer; the rows appended."""
     return _publish(spark, tables_dir, "full")
 
 
 def publish_new_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append only the snapshots a copy of the warehouse lacks; the rows appended."""
+    """Append only the snapshots the warehouse lacks, to its layer; the rows appended."""
     return _publish(spark, tables_dir, "new_only")
 
 

@@ -42,7 +42,7 @@ def stream_dedupe_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_publish_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History snapshots published to a copy of the warehouse as they stream in."""
+    """History snapshots published to the warehouse's layer as they stream in."""
     ws = new_workspace(spark, "stream-publish")
     warehouse = LayeredTable(spark, TableSet(tables_dir).path("warehouse_summary"), ws.path("warehouse_summary"),
                              SUMMARY_SCHEMA)
