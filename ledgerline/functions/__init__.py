@@ -2,6 +2,7 @@
 
 from ledgerline.functions.columns import (
     amount_sum,
+    ntz_literal,
     null_safe_equal,
     region_too_long,
     safe_mean,
@@ -13,6 +14,7 @@ from ledgerline.functions.columns import (
 
 __all__ = [
     "amount_sum",
+    "ntz_literal",
     "null_safe_equal",
     "region_too_long",
     "safe_mean",

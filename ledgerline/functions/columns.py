@@ -6,6 +6,7 @@ code generation and never crosses into Python.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -66,6 +67,16 @@ def truncate_to_second(col: str | Column) -> Column:
     return c - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), fraction)
 
 
+def ntz_literal(ts: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly the given wall-clock time.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it (a naive ``datetime`` passed to ``lit`` would be read as
+    local time and then converted).
+    """
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def week_start(col: str | Column) -> Column:
     """The Monday on or before a date."""
     c = F.col(col) if isinstance(col, str) else col

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.columns import ntz_literal
 from ledgerline.operators import clean, runs
 from ledgerline.operators.load import insert_if_absent, quarantine_load
 from ledgerline.operators.snapshots import append_snapshot as append_snapshot_op
@@ -83,7 +84,7 @@ def replay_pending_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = replay_weeks(batches, targets)
     stamps = [scheduled_at(batches, r.batch_id) for r in reports]
     history = targets.history.read()
-    appended = history.filter(F.col("aggregation_date").isin([F.lit(s).cast("timestamp_ntz") for s in stamps]))
+    appended = history.filter(F.col("aggregation_date").isin([ntz_literal(s) for s in stamps]))
     return appended.select("aggregation_date", *[c for c in history.columns if c != "aggregation_date"])
 
 

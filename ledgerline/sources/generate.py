@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import ntz_literal
 from ledgerline.schemas import BATCH_SCHEMA, CANONICAL_REGIONS, GENERATED_SALE_SCHEMA, SALE_COLUMNS
 
 # Value ranges of the generated sales, both ends included.
@@ -57,5 +58,5 @@ def generated_batch(spark: SparkSession, batch_id: int, run_ts: dt.datetime, n:
     return sales.select(
         *SALE_COLUMNS,
         F.lit(batch_id).cast("int").alias("batch_id"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("scheduled_at"),
+        ntz_literal(run_ts).alias("scheduled_at"),
     ).select(*[f.name for f in BATCH_SCHEMA.fields])

@@ -282,3 +282,17 @@ def test_cluster_by_region_writes_non_overlapping_sorted_files(spark, small_dir,
     for f in [r.file for r in df.select("file").distinct().collect()]:
         keys = [(r.region, r.product_id) for r in spark.read.parquet(f).collect()]
         assert keys == sorted(keys)
+
+
+def test_stamps_do_not_move_with_the_session_time_zone(spark):
+    from ledgerline.functions.columns import ntz_literal, truncate_to_second
+
+    # 02:30 on this day does not exist in Los Angeles (clocks jump to 03:00).
+    ts = dt.datetime(2026, 3, 8, 2, 30, 0, 999999)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = spark.range(1).select(ntz_literal(ts).alias("a"), truncate_to_second(ntz_literal(ts)).alias("b")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert row.a == ts and row.b == ts.replace(microsecond=0)
