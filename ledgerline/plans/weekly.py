@@ -30,7 +30,7 @@ from ledgerline.schemas import (
     SUMMARY_PARTIALS_SCHEMA,
     SUMMARY_SCHEMA,
 )
-from ledgerline.sources.tables import LayeredTable, ParquetTable, TableSet
+from ledgerline.sources.tables import BucketedTable, LayeredTable, ParquetTable, TableSet
 
 
 class Targets:
@@ -39,10 +39,12 @@ class Targets:
     With ``base``, the fact, history and warehouse tables are layered: the
     base folder's tables are read but never written, and appends go to
     ``tables``. That runs the job against tables it must leave untouched
-    without copying them.
+    without copying them. Without ``base``, ``fact_buckets`` stores the fact
+    table bucketed by sale_id, so the weekly load shuffles only the delivery.
     """
 
-    def __init__(self, spark: SparkSession, tables: TableSet, base: TableSet | None = None):
+    def __init__(self, spark: SparkSession, tables: TableSet, base: TableSet | None = None,
+                 fact_buckets: int | None = None):
         self.spark = spark
         self.tables = tables
 
@@ -51,7 +53,11 @@ class Targets:
                 return tables.table(spark, name, schema)
             return LayeredTable(spark, base.path(name), tables.path(name), schema)
 
-        self.fact = target("fact_sales", SALE_SCHEMA)
+        if fact_buckets and base is None:
+            # Bucketed by sale_id, the fact table is never shuffled by the weekly anti-join.
+            self.fact = BucketedTable(spark, tables.path("fact_sales"), SALE_SCHEMA, "sale_id", fact_buckets)
+        else:
+            self.fact = target("fact_sales", SALE_SCHEMA)
         self.history = target("summary_history", SUMMARY_SCHEMA)
         self.warehouse = target("warehouse_summary", SUMMARY_SCHEMA)
         self.quarantine = tables.table(spark, "quarantine", QUARANTINE_SCHEMA)

@@ -6,6 +6,7 @@ names to ``<root>/<name>.parquet``, the layout the job's inputs and outputs use.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -155,6 +156,62 @@ class LayeredTable(ParquetTable):
         raise ValueError(f"{self.base} is read-only here; a layered table only takes appends")
 
 
+class BucketedTable(ParquetTable):
+    """A Parquet table hash-bucketed on one key, registered in the session catalog.
+
+    Joins on the key then read the table without shuffling it: only the
+    other side is shuffled into the bucket layout. For a fact table that only
+    grows, this keeps the weekly anti-join from moving the whole key column
+    across the network. The table is registered (``CREATE TABLE IF NOT
+    EXISTS ... LOCATION``) under a name derived from its path, so any session
+    can reattach to the same files; appends are shuffled into the buckets
+    first, so each append writes one file per bucket.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int):
+        super().__init__(spark, path, schema)
+        self.key = key
+        self.buckets = buckets
+        digest = hashlib.sha1(qualified(spark, path).encode()).hexdigest()[:16]
+        self.name = f"ledgerline_bucketed_{digest}"
+        self._registered = False
+
+    def _register(self) -> None:
+        if self._registered:
+            return
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        location = qualified(self.spark, self.path).replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
+            f"CLUSTERED BY (`{self.key}`) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+        )
+        self._registered = True
+
+    def ensure(self) -> bool:
+        existed = self.exists()
+        self._register()
+        if not existed:
+            self.spark.createDataFrame([], self.schema).write.insertInto(self.name)
+        return existed
+
+    def read(self) -> DataFrame:
+        self._register()
+        return self.spark.table(self.name).select(*[f.name for f in self.schema.fields])
+
+    def append(self, df: DataFrame, read_back: bool = True) -> int | None:
+        self._register()
+        cols = [f.name for f in self.schema.fields]
+        before = self.data_files() if read_back else set()
+        df.select(*cols).repartition(self.buckets, self.key).write.insertInto(self.name)
+        if not read_back:
+            return None
+        added = sorted(self.data_files() - before)
+        return self.spark.read.schema(self.schema).parquet(*added).count() if added else 0
+
+    def overwrite(self, df: DataFrame) -> None:
+        raise ValueError(f"{self.path} only takes appends")
+
+
 def new_workspace(spark: SparkSession, label: str) -> TableSet:
     """A fresh, uniquely named folder of tables under the shared work root."""
     root = f"{shared_work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

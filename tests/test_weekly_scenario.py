@@ -115,3 +115,26 @@ def test_a_broken_rule_leaves_the_fact_table_unchanged(spark, work_dir):
     assert targets.fact.read().schema == SALE_SCHEMA
     log = targets.run_log.read().filter(F.col("stage") == "load").first()
     assert log.state == "failed"
+
+
+def test_a_bucketed_fact_table_gives_the_same_weeks_without_shuffling_it(spark, batches, work_dir):
+    from ledgerline.operators.load import new_rows
+
+    targets = Targets(spark, TableSet(work_dir), fact_buckets=4)
+    r1 = run_week(batches, targets, 1, RUN1)
+    r2 = run_week(batches, targets, 2, RUN2)
+    assert (r1.inserted_rows, r2.inserted_rows, r2.snapshot_rows) == (4, 2, 4)
+    assert _history(targets)[-3] == (RUN2, "North", 1, 9, 180.0, 60.0)
+    assert targets.fact.count() == 6
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = new_rows(batches.select("sale_id"), targets.fact.read())._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+    # Another table object on the same path reattaches to the same files.
+    again = Targets(spark, TableSet(work_dir), fact_buckets=4)
+    assert again.fact.count() == 6
