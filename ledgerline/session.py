@@ -26,9 +26,3 @@ def shared_work_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint()`` at the shared work root when unset."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_work_root(spark)}/rdd-checkpoints")

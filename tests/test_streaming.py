@@ -73,3 +73,30 @@ def test_publish_stream_restart_appends_nothing_twice(spark, small_dir, work_dir
     n = warehouse.count()
     StreamingPublish(spark, ws, warehouse).run(source, ws.path("_checkpoint"))
     assert warehouse.count() == n
+
+
+def test_the_load_stream_resumes_when_later_weeks_arrive(spark, small_dir, work_dir):
+    ws = TableSet(work_dir)
+    deliveries = os.path.join(work_dir, "arriving")
+    batches = TableSet(small_dir).read(spark, "sale_batches").select(*BATCH_COLUMNS)
+    weeks = sorted(r.batch_id for r in batches.select("batch_id").distinct().collect())
+    copy_tables(spark, TableSet(small_dir), ws, ["fact_sales"])
+    fact = ws.table(spark, "fact_sales", SALE_SCHEMA)
+    checkpoint = ws.path("_checkpoint")
+
+    def deliver(some):
+        for week in some:
+            batches.filter(F.col("batch_id") == week).coalesce(1).write.mode("append").parquet(deliveries)
+
+    deliver(weeks[:3])
+    StreamingLoad(spark, ws, fact, summary=True).run(deliveries, checkpoint)
+    deliver(weeks[3:])
+    job = StreamingLoad(spark, ws, fact, summary=True)
+    job.run(deliveries, checkpoint)
+
+    whole_ws = TableSet(os.path.join(work_dir, "whole"))
+    copy_tables(spark, TableSet(small_dir), whole_ws, ["fact_sales"])
+    whole = StreamingLoad(spark, whole_ws, whole_ws.table(spark, "fact_sales", SALE_SCHEMA), summary=True)
+    whole.run(TableSet(small_dir).path("sale_batches"), whole_ws.path("_checkpoint"))
+    assert multiset(job.inserts.read().collect()) == multiset(whole.inserts.read().collect())
+    assert multiset(job.current_summary().collect()) == multiset(whole.current_summary().collect())
