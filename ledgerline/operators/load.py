@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import region_too_long
@@ -116,6 +116,30 @@ def classify_batch(rows: DataFrame, fact: DataFrame) -> DataFrame:
 QUARANTINE_REASONS = ["null_key", "region_too_long"]
 
 
+def classify_weeks(rows: DataFrame, fact: DataFrame) -> DataFrame:
+    """``classify_batch`` for several weeks loaded one after another, in one pass.
+
+    Running the weeks in order inserts each key once, in the first week whose
+    winner for it is valid, unless the fact table already held it. So a
+    winner is ``new`` only in that week; in later weeks it is ``stored``. The
+    per-key window sees at most one winner per week, so a hot key costs no
+    more than any other.
+    """
+    null_keys = rows.filter(F.col("sale_id").isNull()).select(
+        *BATCH_COLUMNS, F.lit("null_key").alias("status")
+    )
+    winners = batch_winners(rows.filter(F.col("sale_id").isNotNull()))
+    too_long = F.coalesce(region_too_long("region"), F.lit(False))
+    first_valid = F.min(F.when(~too_long, F.col("batch_id"))).over(Window.partitionBy("sale_id"))
+    ranked = _stored_flag(winners.withColumn("__first_valid", first_valid), fact)
+    status = (
+        F.when(too_long, F.lit("region_too_long"))
+        .when(F.col("stored") | (F.col("batch_id") != F.col("__first_valid")), F.lit("stored"))
+        .otherwise(F.lit("new"))
+    )
+    return null_keys.unionByName(ranked.select(*BATCH_COLUMNS, status.alias("status")))
+
+
 def quarantine_load(rows: DataFrame, fact: ParquetTable, quarantine: ParquetTable,
                     staging: ParquetTable) -> QuarantineResult:
     """Insert valid unseen winners; write rejected rows to the quarantine table.

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import region_too_long
 from ledgerline.operators.clean import batch_of, clean_sales, conform_sales
-from ledgerline.operators.load import insert_if_absent, quarantine_load
+from ledgerline.operators.load import QUARANTINE_REASONS, classify_weeks, insert_if_absent, quarantine_load
 from ledgerline.operators.snapshots import append_snapshot_incremental
 from ledgerline.operators.warehouse import publish
 from ledgerline.schemas import (
+    BATCH_COLUMNS,
     CLEAN_BATCH_SCHEMA,
     QUARANTINE_SCHEMA,
     RUN_TASK_SCHEMA,
+    SALE_COLUMNS,
     SALE_SCHEMA,
     STAGES,
     SUMMARY_PARTIALS_SCHEMA,
@@ -262,13 +264,55 @@ def finished_weeks(targets: Targets) -> set[int]:
 def replay_weeks(batches: DataFrame, targets: Targets, weeks: list[int] | None = None) -> list[WeekReport]:
     """Run every pending week in order with quarantine, skipping finished weeks.
 
-    After a stop, calling it again continues from the first week the run log
-    does not show as finished; each week's stages are idempotent anyway.
+    The result equals running ``run_week_quarantine`` week after week, but the
+    heavy work is done once: all pending deliveries are classified in one pass
+    (one dedupe, one anti-join against the fact table), and each week then
+    appends its own slice, its snapshot (from running partial sums) and its
+    publish. After a stop, calling it again continues from the first week the
+    run log does not show as finished; the classification is recomputed
+    against the fact table as the stop left it, so nothing is inserted twice.
     """
     if weeks is None:
         weeks = sorted(r.batch_id for r in batches.select("batch_id").distinct().collect())
     done = finished_weeks(targets)
-    return [run_week_quarantine(batches, targets, b) for b in weeks if b not in done]
+    pending = [b for b in weeks if b not in done]
+    if not pending:
+        return []
+    targets.ensure()
+    rows = batches.filter(F.col("batch_id").isin(pending)).select(*BATCH_COLUMNS)
+    slots = {r[0]: r[1] for r in rows.groupBy("batch_id").agg(F.max("scheduled_at")).collect()}
+    seen = Observation(f"replay-raw-{uuid.uuid4().hex}")
+    observed = rows.observe(seen, *[F.count_if(F.col("batch_id") == b).alias(f"w{b}") for b in pending])
+    staging = targets.staging("replay-classify")
+    staging.overwrite(classify_weeks(observed, targets.fact.read()))
+    staged = staging.read()
+    raw = seen.get
+    counts = {(r[0], r[1]): r[2] for r in staged.groupBy("batch_id", "status").count().collect()}
+
+    reports = []
+    for b in pending:
+        run_ts = slots[b]
+        log = StageLog(targets, b, run_ts)
+        try:
+            report = WeekReport(b, raw_rows=raw[f"w{b}"])
+            for stage in ("create", "generate", "clean"):
+                log.record(stage, _now(), "success")
+            t = _now()
+            week = staged.filter(F.col("batch_id") == b)
+            report.quarantined_rows = counts.get((b, "null_key"), 0) + counts.get((b, "region_too_long"), 0)
+            report.stored_keys = counts.get((b, "stored"), 0)
+            if report.quarantined_rows:
+                rejected = week.filter(F.col("status").isin(*QUARANTINE_REASONS))
+                targets.quarantine.append(rejected.withColumnRenamed("status", "reason"), read_back=False)
+            new = week.filter(F.col("status") == "new").select(*SALE_COLUMNS)
+            staged_new = counts.get((b, "new"), 0)
+            report.inserted_rows = targets.fact.append(new) if staged_new else 0
+            log.record("load", t, "success")
+            _snapshot_and_publish(targets, run_ts, report, log, new, staged_new)
+        finally:
+            log.flush()
+        reports.append(report)
+    return reports
 
 
 __all__ = [
