@@ -20,6 +20,14 @@ from ledgerline.sources.tables import ParquetTable
 
 PUBLISH_KEYS = ["aggregation_date", "region", "product_id"]
 
+# Target size of one rewritten warehouse file.
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
+def partitions_for(size_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """How many range partitions give files of about ``target_bytes``."""
+    return max(1, -(-size_bytes // target_bytes))
+
 
 def warehouse_projection(history: DataFrame) -> DataFrame:
     """History rows in warehouse form, one per row, repeats included."""

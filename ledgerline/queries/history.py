@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import snapshots, validate, warehouse
 from ledgerline.schemas import SUMMARY_SCHEMA
-from ledgerline.sources.tables import ParquetTable, TableSet, new_workspace
+from ledgerline.sources.tables import ParquetTable, TableSet, new_workspace, path_bytes
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,5 +92,7 @@ def validate_publishable(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_warehouse_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse rewritten range-partitioned and sorted by region and product."""
     out = ParquetTable(spark, new_workspace(spark, "cluster").path("warehouse_summary"), SUMMARY_SCHEMA)
-    out.overwrite(warehouse.cluster_by_region(_warehouse(spark, tables_dir)))
+    source = TableSet(tables_dir).path("warehouse_summary")
+    parts = warehouse.partitions_for(path_bytes(spark, source))
+    out.overwrite(warehouse.cluster_by_region(_warehouse(spark, tables_dir), parts))
     return out.read()

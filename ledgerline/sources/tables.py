@@ -28,6 +28,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (file-system metadata only)."""
+    p, fs = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of ``path``, as ``inputFiles()`` reports it."""
     p, fs = _fs_path(spark, path)
