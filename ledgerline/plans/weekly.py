@@ -32,6 +32,7 @@ from ledgerline.schemas import (
     SUMMARY_PARTIALS_SCHEMA,
     SUMMARY_SCHEMA,
 )
+from ledgerline.sources.generate import generated_batch
 from ledgerline.sources.tables import BucketedTable, LayeredTable, ParquetTable, TableSet
 
 
@@ -165,7 +166,7 @@ def _logged(stages):
 @_logged
 def run_week(batches: DataFrame, targets: Targets, batch_id: int, run_ts: dt.datetime,
               log: StageLog) -> WeekReport:
-    """One week as the original job runs it: all or nothing.
+    """One week end to end, all or nothing.
 
     The batch is cleaned (one winner per sale_id, date as text) and written to
     the clean output, conformed back to fact types and checked. If any cleaned
@@ -207,7 +208,6 @@ def run_week(batches: DataFrame, targets: Targets, batch_id: int, run_ts: dt.dat
     return report
 
 
-
 @_logged
 def run_week_quarantine(batches: DataFrame, targets: Targets, batch_id: int, run_ts: dt.datetime,
                          log: StageLog) -> WeekReport:
@@ -232,7 +232,6 @@ def run_week_quarantine(batches: DataFrame, targets: Targets, batch_id: int, run
     return report
 
 
-
 def _snapshot_and_publish(targets: Targets, run_ts: dt.datetime, report: WeekReport, log: StageLog,
                           inserted: DataFrame | None, inserted_rows: int) -> None:
     t = _now()
@@ -315,29 +314,28 @@ def replay_weeks(batches: DataFrame, targets: Targets, weeks: list[int] | None =
     return reports
 
 
-__all__ = [
-    "Targets",
-    "StageLog",
-    "WeekReport",
-    "run_week",
-    "run_week_quarantine",
-    "replay_weeks",
-    "scheduled_at",
-    "finished_weeks",
-]
-
-
 def run_generated_week(spark: SparkSession, targets: Targets, batch_id: int, run_ts: dt.datetime,
                        n: int = 1_000_000, seed: int = 42, first_id: int = 1) -> WeekReport:
-    """The original job end to end: generate a week of sales, then run it.
+    """A whole week on generated sales: generate the delivery, then run it.
 
     The generated batch is written to the raw sales output first (the
     ``generate`` stage), then cleaned, loaded, summarised and published by
     ``run_week``. With the same ids every week, only the first run loads any
     sales; pass a new ``first_id`` to make later weeks new.
     """
-    from ledgerline.sources.generate import generated_batch
-
     raw = targets.tables.table(spark, "sales_raw")
     raw.overwrite(generated_batch(spark, batch_id, run_ts, n, seed, first_id))
     return run_week(raw.read(), targets, batch_id, run_ts)
+
+
+__all__ = [
+    "Targets",
+    "StageLog",
+    "WeekReport",
+    "run_week",
+    "run_week_quarantine",
+    "replay_weeks",
+    "scheduled_at",
+    "finished_weeks",
+    "run_generated_week",
+]
