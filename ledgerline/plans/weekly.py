@@ -23,6 +23,7 @@ from ledgerline.operators.snapshots import append_snapshot_incremental
 from ledgerline.operators.warehouse import publish
 from ledgerline.schemas import (
     BATCH_COLUMNS,
+    PUBLISHED_STAMPS_SCHEMA,
     CLEAN_BATCH_SCHEMA,
     QUARANTINE_SCHEMA,
     RUN_TASK_SCHEMA,
@@ -67,6 +68,7 @@ class Targets:
         self.run_log = tables.table(spark, "run_tasks", RUN_TASK_SCHEMA)
         self.clean_output = tables.table(spark, "sales_clean", CLEAN_BATCH_SCHEMA)
         self.partials = tables.table(spark, "summary_partials", SUMMARY_PARTIALS_SCHEMA)
+        self.published = tables.table(spark, "published_stamps", PUBLISHED_STAMPS_SCHEMA)
 
     def staging(self, label: str) -> ParquetTable:
         """A fresh staging table for one step of one run."""
@@ -240,7 +242,8 @@ def _snapshot_and_publish(targets: Targets, run_ts: dt.datetime, report: WeekRep
     log.record("aggregate", t, "success")
 
     t = _now()
-    result = publish(targets.history, targets.warehouse, targets.staging("publish"), mode="new_only")
+    result = publish(targets.history, targets.warehouse, targets.staging("publish"), mode="new_only",
+                     ledger=targets.published)
     report.published_rows = result.received_rows
     state = "success" if result.complete else "failed"
     log.record("publish", t, state, None if result.complete else "rows sent and received differ")
