@@ -20,6 +20,10 @@ from ledgerline.sources.tables import ParquetTable
 
 PUBLISH_KEYS = ["aggregation_date", "region", "product_id"]
 
+# Below this much history plus warehouse, comparing every key is cheaper than
+# keeping the ledger of published stamps.
+LEDGER_MIN_BYTES = 256 * 1024 * 1024
+
 # Target size of one rewritten warehouse file.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -72,7 +76,7 @@ class PublishResult:
 
 def publish(history: ParquetTable, warehouse: ParquetTable, staging: ParquetTable,
             mode: str = "new_only", limit: int | None = None,
-            ledger: ParquetTable | None = None) -> PublishResult:
+            ledger: ParquetTable | None = None, ledger_min_bytes: int = LEDGER_MIN_BYTES) -> PublishResult:
     """Append history rows to the warehouse, sorted by region.
 
     ``mode="full"`` appends every history row (the whole history, repeats
@@ -86,7 +90,9 @@ def publish(history: ParquetTable, warehouse: ParquetTable, staging: ParquetTabl
     full. Only the other stamps are compared key by key, with the stamp
     filter pushed into both scans, so a weekly publish costs about one
     snapshot instead of the whole history and warehouse. A stamp enters the
-    ledger only after a publish whose rows all arrived.
+    ledger only after a publish whose rows all arrived. The ledger is used
+    once history and warehouse together reach ``ledger_min_bytes``; below
+    that, comparing every key is cheaper.
     """
     hist = history.read()
     if hist.isEmpty():
@@ -96,6 +102,8 @@ def publish(history: ParquetTable, warehouse: ParquetTable, staging: ParquetTabl
         rows = to_warehouse_form(hist)
     elif mode == "new_only":
         held = warehouse.read() if warehouse.exists() else hist.limit(0)
+        if ledger is not None and history.size_bytes() + warehouse.size_bytes() < ledger_min_bytes:
+            ledger = None
         if ledger is not None:
             stamps = hist.select("aggregation_date").distinct()
             if ledger.exists():

@@ -92,6 +92,10 @@ class ParquetTable:
     def count(self) -> int:
         return self.read().count() if self.exists() else 0
 
+    def size_bytes(self) -> int:
+        """Bytes on storage (file-system metadata only)."""
+        return path_bytes(self.spark, self.path)
+
     def data_files(self) -> set[str]:
         """The table's Parquet files (a listing; no file is opened)."""
         if not path_exists(self.spark, self.path):
@@ -158,6 +162,9 @@ class LayeredTable(ParquetTable):
         reader = self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
         return reader.parquet(*paths)
 
+    def size_bytes(self) -> int:
+        return path_bytes(self.spark, self.base) + path_bytes(self.spark, self.path)
+
     def overwrite(self, df: DataFrame) -> None:
         raise ValueError(f"{self.base} is read-only here; a layered table only takes appends")
 
