@@ -87,16 +87,13 @@ class StageLog:
     restart repeat stages that change nothing.
     """
 
-    def __init__(self, targets: Targets, batch_id: int, logical_date: dt.datetime):
+    def __init__(self, targets: Targets, batch_id: int, logical_date: dt.datetime,
+                 attempts: dict[str, int] | None = None):
         self.targets = targets
         self.batch_id = batch_id
         self.logical_date = logical_date
-        self.attempts: dict[str, int] = {}
         self.pending: list[tuple] = []
-        log = targets.run_log
-        if log.exists():
-            prior = log.read().filter(F.col("batch_id") == batch_id).groupBy("stage").agg(F.max("attempt"))
-            self.attempts = {r[0]: r[1] for r in prior.collect()}
+        self.attempts = dict(attempts) if attempts is not None else prior_attempts(targets, [batch_id]).get(batch_id, {})
 
     def record(self, stage: str, started: dt.datetime, state: str, message: str | None = None) -> None:
         attempt = self.attempts.get(stage, 0) + 1
@@ -121,6 +118,23 @@ class StageLog:
             self.pending = []
 
 
+def prior_attempts(targets: Targets, weeks: list[int]) -> dict[int, dict[str, int]]:
+    """Per week and stage, the highest attempt number already logged (one small query)."""
+    if not targets.run_log.exists():
+        return {}
+    rows = (
+        targets.run_log.read()
+        .filter(F.col("batch_id").isin(weeks))
+        .groupBy("batch_id", "stage")
+        .agg(F.max("attempt"))
+        .collect()
+    )
+    out: dict[int, dict[str, int]] = {}
+    for week, stage, attempt in rows:
+        out.setdefault(week, {})[stage] = attempt
+    return out
+
+
 def scheduled_at(batches: DataFrame, batch_id: int) -> dt.datetime:
     """The run slot of a delivered week (the same on every row of the batch)."""
     ts = batch_of(batches, batch_id).agg(F.max("scheduled_at")).first()[0]
@@ -292,9 +306,10 @@ def replay_weeks(batches: DataFrame, targets: Targets, weeks: list[int] | None =
     counts = {(r[0], r[1]): r[2] for r in staged.groupBy("batch_id", "status").count().collect()}
 
     reports = []
+    attempts = prior_attempts(targets, pending)
     for b in pending:
         run_ts = slots[b]
-        log = StageLog(targets, b, run_ts)
+        log = StageLog(targets, b, run_ts, attempts.get(b, {}))
         try:
             report = WeekReport(b, raw_rows=raw[f"w{b}"])
             for stage in ("create", "generate", "clean"):

@@ -28,6 +28,16 @@ _ARROW_NAMES = {
 }
 
 
+# Hadoop's names for object stores that Arrow knows under another scheme.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(uri: str) -> str:
+    """The same location in the form Arrow's file systems accept."""
+    scheme, sep, rest = uri.partition("://")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}{sep}{rest}" if sep else uri
+
+
 def _footer_mismatches(declared: list[tuple[str, str]]):
     expected = dict(declared)
 
@@ -38,7 +48,7 @@ def _footer_mismatches(declared: list[tuple[str, str]]):
         for pdf in batches:
             out = []
             for uri in pdf["file"]:
-                fs, path = pafs.FileSystem.from_uri(uri)
+                fs, path = pafs.FileSystem.from_uri(arrow_uri(uri))
                 schema = pq.read_schema(path, filesystem=fs)
                 found = {f.name: str(f.type) for f in schema}
                 for name, kinds in expected.items():

@@ -330,3 +330,11 @@ def test_small_tables_publish_without_the_ledger(spark, work_dir):
     history.append(spark.createDataFrame([("East", p, 1, 1.0, 1.0, TS) for p in range(3)], SUMMARY_SCHEMA))
     assert publish(history, warehouse, t.table(spark, "s"), ledger=ledger).received_rows == 3
     assert not ledger.exists()
+
+
+def test_object_store_uris_are_given_to_arrow_in_its_own_scheme():
+    from ledgerline.sources.batches import arrow_uri
+
+    assert arrow_uri("s3a://bucket/deliveries/part-0.parquet") == "s3://bucket/deliveries/part-0.parquet"
+    assert arrow_uri("file:/data/part-0.parquet") == "file:/data/part-0.parquet"
+    assert arrow_uri("hdfs://nn:8020/data/x.parquet") == "hdfs://nn:8020/data/x.parquet"
