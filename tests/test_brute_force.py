@@ -92,3 +92,36 @@ def test_batch_winners_pick_per_batch_and_key(spark, data):
 def test_summary_matches_exact_decimal_arithmetic(spark, data):
     got = Counter(tuple(r) for r in aggregate_sales(frame(spark, data)).collect())
     assert got == brute_summary(data)
+
+
+def brute_weeks(data, stored):
+    """Week by week: quarantine, keep winners, insert valid unseen keys."""
+    stored = set(stored)
+    out = Counter()
+    for week in sorted({r[7] for r in data}):
+        rows = [r for r in data if r[7] == week]
+        for r in rows:
+            if r[0] is None:
+                out[r[:8] + ("null_key",)] += 1
+        winners = brute_dedupe([r for r in rows if r[0] is not None], batch_first=False, by_batch=True)
+        for w in winners:
+            if w[6] is not None and len(w[6]) > 20:
+                status = "region_too_long"
+            elif w[0] in stored:
+                status = "stored"
+            else:
+                status = "new"
+                stored.add(w[0])
+            out[w[:8] + (status,)] += 1
+    return out
+
+
+@SETTINGS
+@given(data=rows, stored=st.sets(st.integers(1, 6), max_size=3))
+def test_one_pass_classification_equals_week_by_week(spark, data, stored):
+    from ledgerline.operators.load import classify_weeks
+    from ledgerline.schemas import SALE_SCHEMA
+
+    fact = spark.createDataFrame([(k, 1, 1, 1, None, 1.0, "North") for k in stored], SALE_SCHEMA)
+    got = Counter(tuple(r)[:8] + (r["status"],) for r in classify_weeks(frame(spark, data), fact).collect())
+    assert got == brute_weeks(data, stored)
