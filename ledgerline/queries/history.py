@@ -27,6 +27,11 @@ def snapshot_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.snapshot_deltas(_history(spark, tables_dir))
 
 
+def region_snapshot_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot and region: totals and the change since the previous snapshot."""
+    return snapshots.region_snapshot_trend(_history(spark, tables_dir))
+
+
 def snapshot_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, groups, repeats and totals of each snapshot."""
     return snapshots.snapshot_sizes(_history(spark, tables_dir))
