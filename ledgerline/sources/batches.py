@@ -39,24 +39,28 @@ def arrow_uri(uri: str) -> str:
 
 
 def _footer_mismatches(declared: list[tuple[str, str]]):
+    """The per-partition check, self-contained so executors need not import this package."""
     expected = dict(declared)
+    schemes = dict(_ARROW_SCHEMES)
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
         for pdf in batches:
             out = []
             for uri in pdf["file"]:
-                fs, path = pafs.FileSystem.from_uri(arrow_uri(uri))
-                schema = pq.read_schema(path, filesystem=fs)
-                found = {f.name: str(f.type) for f in schema}
+                scheme, sep, rest = uri.partition("://")
+                location = f"{schemes.get(scheme, scheme)}{sep}{rest}" if sep else uri
+                fs, path = pafs.FileSystem.from_uri(location)
+                found = {f.name: str(f.type) for f in pq.read_schema(path, filesystem=fs)}
                 for name, kinds in expected.items():
                     if name not in found:
                         out.append((uri, f"missing column {name}"))
                     elif found[name] not in kinds.split("|"):
                         out.append((uri, f"column {name} is {found[name]}"))
-            yield pd.DataFrame(out, columns=["file", "problem"])
+            yield pandas.DataFrame(out, columns=["file", "problem"])
 
     return check
 

@@ -338,3 +338,30 @@ def test_object_store_uris_are_given_to_arrow_in_its_own_scheme():
     assert arrow_uri("s3a://bucket/deliveries/part-0.parquet") == "s3://bucket/deliveries/part-0.parquet"
     assert arrow_uri("file:/data/part-0.parquet") == "file:/data/part-0.parquet"
     assert arrow_uri("hdfs://nn:8020/data/x.parquet") == "hdfs://nn:8020/data/x.parquet"
+
+
+def test_the_footer_check_needs_nothing_from_this_package_on_executors(spark, work_dir):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from ledgerline.sources.batches import _footer_mismatches
+
+    folder = os.path.join(work_dir, "one")
+    spark.createDataFrame(batch_rows([sale(1)]), BATCH_SCHEMA).drop("region").coalesce(1).write.parquet(folder)
+    part = next(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    blob = os.path.join(work_dir, "check.pkl")
+    with open(blob, "wb") as f:
+        cloudpickle.dump(_footer_mismatches([("sale_id", "int64"), ("region", "string")]), f)
+    # A fresh interpreter without this repository on its path, as an executor may be.
+    code = (
+        "import pickle, sys, pandas as pd; fn = pickle.load(open(sys.argv[1], 'rb')); "
+        "out = list(fn(iter([pd.DataFrame({'file': ['file:' + sys.argv[2]]})]))); "
+        "print(out[0]['problem'].tolist())"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code, blob, os.path.join(folder, part)],
+                          cwd=work_dir, env=env, capture_output=True, text=True, timeout=120)
+    assert done.returncode == 0, done.stderr
+    assert "missing column region" in done.stdout
