@@ -15,10 +15,6 @@ from ledgerline.schemas import SALE_COLUMNS, SUMMARY_COLUMNS
 KEY_RULES = ["null_key", "repeated_key", "region_too_long"]
 
 
-def _unpivot_counts(df: DataFrame, ids: list[str], names: list[str], label: str, value: str) -> DataFrame:
-    return df.unpivot(ids, names, label, value)
-
-
 def check_constraints(batches: DataFrame) -> DataFrame:
     """Per batch and rule, the raw rows that break the fact table's rules.
 
@@ -37,7 +33,7 @@ def check_constraints(batches: DataFrame) -> DataFrame:
         F.sum(F.when(keyed, F.col("rows") - 1).otherwise(0)).alias("repeated_key"),
         F.sum("long_rows").alias("region_too_long"),
     )
-    return _unpivot_counts(per_batch, ["batch_id"], KEY_RULES, "rule", "violations").select(
+    return per_batch.unpivot(["batch_id"], KEY_RULES, "rule", "violations").select(
         "batch_id", "rule", F.col("violations").cast("bigint")
     )
 
@@ -47,7 +43,7 @@ def enforce_generated_schema(batches: DataFrame) -> DataFrame:
     per_batch = batches.groupBy("batch_id").agg(
         *[F.count_if(F.col(c).isNull()).alias(c) for c in SALE_COLUMNS]
     )
-    return _unpivot_counts(per_batch, ["batch_id"], SALE_COLUMNS, "column_name", "null_rows").select(
+    return per_batch.unpivot(["batch_id"], SALE_COLUMNS, "column_name", "null_rows").select(
         "batch_id", "column_name", F.col("null_rows").cast("bigint")
     )
 

@@ -149,6 +149,8 @@ def _now() -> dt.datetime:
 
 @dataclass
 class WeekReport:
+    """What one weekly run did, with counts read back from its targets."""
+
     batch_id: int
     raw_rows: int = 0
     clean_rows: int = 0
