@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontaminate, quality, token_count, toxicity, url_filter
+from ledgerline.llm import decontaminate, mixing, quality, token_count, toxicity, url_filter
 from ledgerline.llm.labelled import held_out
 from ledgerline.llm.pii import pseudonymize
 from ledgerline.llm.shipping import ship_library
@@ -82,3 +82,10 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs the sources 1, 2, 3 in turn."""
+    docs = _tables(spark, tables_dir).read(spark, "documents")
+    taken = mixing.words_taken(mixing.mix_sources(docs, mixing.cycled_weights(docs, [1, 2, 3])))
+    return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
