@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontaminate, mixing, quality, token_count, toxicity, url_filter
+from ledgerline.llm import decontaminate, mixing, neighbours, quality, token_count, toxicity, url_filter
 from ledgerline.llm.labelled import held_out
 from ledgerline.llm.pii import pseudonymize
 from ledgerline.llm.shipping import ship_library
@@ -89,3 +89,9 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _tables(spark, tables_dir).read(spark, "documents")
     taken = mixing.words_taken(mixing.mix_sources(docs, mixing.cycled_weights(docs, [1, 2, 3])))
     return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one."""
+    vectors = _tables(spark, tables_dir).read(spark, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 20 == 0), k=20)
