@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontaminate, mixing, neighbours, quality, token_count, toxicity, url_filter
+from ledgerline.llm import decontaminate, jaccard_join, mixing, neighbours, quality, token_count, toxicity, url_filter, warc
 from ledgerline.llm.labelled import held_out
 from ledgerline.llm.pii import pseudonymize
 from ledgerline.llm.shipping import ship_library
@@ -95,3 +95,16 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth one."""
     vectors = _tables(spark, tables_dir).read(spark, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 20 == 0), k=20)
+
+
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies, over sets of four-word shingles."""
+    return jaccard_join.link_texts(_tables(spark, tables_dir).read(spark, "documents")).drop("keeper", "text_key")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives, then found by its URL and read back."""
+    pages = _tables(spark, tables_dir).read(spark, "pages")
+    archive = warc.write_archive(pages)
+    found = warc.read_captures(archive, warc.find_captures(archive, pages), with_payload=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -158,3 +158,18 @@ def words_taken(mix: DataFrame) -> DataFrame:
     """Per document of a mix: ``id, text_key, source, size, source_size, target, taken``."""
     same = ["id", "text_key", "source", "size", "source_size", "target"]
     return mix.groupBy("row").agg(*[F.first(c).alias(c) for c in same], F.sum("words").alias("taken")).drop("row")
+
+
+def take_mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+             source_col: str = "source") -> DataFrame:
+    """The rows that a mix takes words from, with ``size, source_size, target, taken``.
+
+    Columns of these names in ``docs`` are replaced. Rows that repeat both id
+    and text count as one document, and one of them stays.
+    """
+    new = ["size", "source_size", "target", "taken"]
+    docs = docs.drop(*new)
+    taken = words_taken(mix_sources(docs, weights, id_col=id_col, text_col=text_col, source_col=source_col))
+    taken = taken.groupBy("text_key").agg(*[F.first(c).alias(c) for c in new[:-1]], F.sum("taken").alias("taken"))
+    rows = docs.select(F.xxhash64(id_col, text_col).alias("text_key"), F.struct("*").alias("row"))
+    return (rows.join(taken.filter("taken > 0"), "text_key").dropDuplicates(["text_key"]).select("row.*", *new))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 BLOCK_ROWS, QUERY_ROWS = 8192, 8192
 TREES, BITS = 96, 24
 #: Candidates a query compares in a block, as a share of its vectors, and at least.
-CANDIDATE_SHARE, LEAST_CANDIDATES = 0.35, 256
+CANDIDATE_SHARE, LEAST_CANDIDATES = 0.42, 256
 
 
 class PrefixForest:

@@ -10,6 +10,7 @@ words.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -158,3 +159,9 @@ def windows(words: np.ndarray, width: int) -> np.ndarray:
     for k in range(1, width):
         out = mix(out * np.uint64(0xC2B2AE3D27D4EB4F) + words[k:n + k])
     return out
+
+
+@lru_cache
+def hasher(alphabet_name: str) -> WordHasher:
+    """The process's own hasher for ``"spaced"`` or ``"letters"`` words."""
+    return WordHasher({"spaced": SPACED, "letters": LETTERS}[alphabet_name])
