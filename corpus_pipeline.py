@@ -22,7 +22,7 @@ from ledgerline.llm.toxicity import drop_toxic, train_toxicity
 from ledgerline.sources.tables import TableSet
 
 #: Documents whose probability of being toxic reaches this are rejected.
-TOXIC_FROM = 0.5
+TOXIC_FROM = 0.3
 #: Near copies share this percentage of their five-word shingles, or more.
 NEAR_COPY_WORDS, NEAR_COPY_PERCENT = 5, 80
 #: Weights of the sources in the mix, dealt in turn by name.

@@ -24,6 +24,8 @@ WORD_BITS = 20
 DISCOUNT = 0.75
 #: Labelled documents the models learn from, at most.
 SAMPLE_ROWS = 50_000
+#: Parts of the sample that judge each other, to turn likelihoods into probabilities.
+FOLDS = 5
 #: Words in a row whose likelihoods are compared; a text is as toxic as its most toxic span.
 SPAN_WORDS = 1
 
@@ -70,7 +72,7 @@ class ToxicityModel:
 
 
 def _continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct pairs of a word and the one before it, per class and half of the sample."""
+    """The distinct pairs of a word and the one before it, per class and fold of the sample."""
     hasher = WordHasher(LETTERS)
     for batch in batches:
         words = hasher(batch.column("text"))
@@ -91,30 +93,30 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     """Fit the two models to ``labels`` (``id_col, toxic``) and their documents.
 
     At most ``sample_rows`` labelled documents are used, drawn by a hash of the
-    id. Each half of them is scored with the counts of the other half, and these
-    scores decide how a log-ratio becomes a probability. Without documents of
+    id. Each fold of them is scored with the counts of the others, and these scores
+    decide how a log-ratio becomes a probability. Without documents of
     both classes every score is the share of toxic ones.
     """
     sample = labelled_sample(docs, labels, "toxic", sample_rows, id_col, text_col)
-    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")
-    sample = sample.select("text", "label", half.alias("half"))
-    pairs = sample.select("text", (F.col("label") * 2 + F.col("half")).alias("part")).mapInArrow(
+    sample = sample.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold"))
+    pairs = sample.select("text", (F.col("label") * FOLDS + F.col("fold")).alias("part")).mapInArrow(
         _continuations, "part int, pair bigint")
     word = F.shiftright("pair", 62 - WORD_BITS).cast("int").alias("word")
-    # At most 4 * 2**WORD_BITS rows, whatever the corpus.
+    # At most 2 * FOLDS * 2**WORD_BITS rows, whatever the corpus.
     counted = pairs.distinct().groupBy("part", word).agg(F.count("*").cast("int").alias("n")).toArrow()
-    counts = np.zeros((4, 1 << WORD_BITS))
+    counts = np.zeros((2 * FOLDS, 1 << WORD_BITS), np.int32)
     counts[counted["part"].to_numpy(), counted["word"].to_numpy()] = counted["n"].to_numpy()
-    ordinary, toxic = counts[:2], counts[2:]
-    # Each half is judged by the counts of the other.
-    other = sample.sparkSession.sparkContext.broadcast([log_ratio(ordinary[1 - h], toxic[1 - h]) for h in (0, 1)])
+    ordinary, toxic = counts[:FOLDS].sum(0), counts[FOLDS:].sum(0)
+    # Each fold is judged by the counts of the others.
+    others = sample.sparkSession.sparkContext.broadcast(
+        [log_ratio(ordinary - counts[f], toxic - counts[FOLDS + f]) for f in range(FOLDS)])
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(LETTERS)
         for batch in batches:
-            words, halves = hasher(batch.column("text")), batch.column("half").to_numpy()
-            both = [most_toxic_span(words, ratios) for ratios in other.value]
-            yield pa.RecordBatch.from_arrays([pa.array(np.where(halves == 0, *both)), batch.column("label")], ["x", "y"])
+            words, fold = hasher(batch.column("text")), batch.column("fold").to_numpy()
+            spans = np.stack([most_toxic_span(words, ratios) for ratios in others.value])
+            yield pa.RecordBatch.from_arrays([pa.array(spans[fold, np.arange(len(fold))]), batch.column("label")], ["x", "y"])
 
     seen = sample.mapInArrow(judged, "x double, y int").toArrow()
     x, y = seen["x"].to_numpy(), seen["y"].to_numpy()
@@ -122,7 +124,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
         share = np.clip(y.mean() if len(y) else 0.0, 1e-6, 1 - 1e-6)
         return ToxicityModel(np.zeros(1 << WORD_BITS, np.float32), 0.0, float(np.log(share / (1 - share))))
     slope, intercept = logistic_fit(x, y)
-    return ToxicityModel(log_ratio(ordinary.sum(0), toxic.sum(0)), max(slope, 0.0), intercept)
+    return ToxicityModel(log_ratio(ordinary, toxic), max(slope, 0.0), intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
