@@ -4,7 +4,8 @@ Two sets that are alike must share part of their prefixes, the first tokens in
 one order for all sets: rare tokens first. Rare tokens are indexed singly. A
 frequent one says little, so prefixes that reach the frequent tokens are
 extended, and pairs of frequent tokens are indexed instead. Texts that meet in
-the index are then compared exactly.
+the index are then compared: first by small profiles that rule most out, the
+rest exactly.
 
 Why no link is lost: a set of ``n`` tokens lacks at most ``m = n - ceil(t * n)``
 tokens of any set it links with. Of two linked sets, take the one whose prefix
@@ -32,6 +33,10 @@ from ledgerline.llm.words import hasher, mix, windows
 NGRAM_WORDS, PERCENT = 4, 85
 #: Tokens in at least this share of the texts are frequent, which bounds how many there can be.
 FREQUENT_SHARE, LEAST_FREQUENT = 0.001, 8
+#: Parts of the token space that a set's profile counts.
+PROFILE_PARTS = 64
+#: Rows whose keys are broadcast, at most, to read only their texts; with more, the texts are shuffled.
+BROADCAST_ROWS = 1_000_000
 #: Texts, and their tokens, that one task compares with each other, about.
 GROUP_TEXTS, GROUP_TOKENS = 1000, 2_000_000
 
@@ -84,6 +89,35 @@ def signatures(tokens: np.ndarray, is_frequent: np.ndarray, percent: int) -> np.
     return np.unique(np.concatenate(out))
 
 
+def profile(tokens: np.ndarray) -> np.ndarray:
+    """How many tokens fall into each part of the token space."""
+    return np.minimum(np.bincount((tokens & np.uint64(PROFILE_PARTS - 1)).astype(np.int64), minlength=PROFILE_PARTS), 32767).astype(np.int16)
+
+
+def _joined(near: Iterator[np.ndarray], count: int) -> list[tuple[int, int]]:
+    """Pairs that connect the same numbers as ``near`` does, which gives each number's partners."""
+    root, out = np.arange(count), []
+    for i, partners in enumerate(near):
+        for r in np.unique(root[partners]):
+            if r != root[i]:
+                out.append((i, r))
+                root[root == r] = root[i]
+    return out
+
+
+def may_link(profiles: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs that connect all sets which could link, as far as profiles tell.
+
+    Two sets differ in at least as many tokens as their profiles do in sum, and
+    linked ones differ in at most (100 - percent) / (100 + percent) of theirs.
+    """
+    def near(i: int) -> np.ndarray:
+        differ = np.abs(profiles[i + 1:].astype(np.int32) - profiles[i]).sum(1)
+        return i + 1 + np.flatnonzero((100 + percent) * differ <= (100 - percent) * (sizes[i + 1:] + sizes[i]))
+
+    return _joined(map(near, range(len(sizes))), len(sizes))
+
+
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect the same sets as all links between them do."""
     sizes = np.array([len(s) for s in sets])
@@ -105,12 +139,22 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             present[owner[a:b], column[a:b] - start] = 1
             shared += present @ present.T
     union = sizes[:, None] + sizes[None, :] - shared
-    root, out = np.arange(len(sets)), []
-    for a, b in np.argwhere(np.triu(100 * shared >= percent * union, 1)):
-        if root[a] != root[b]:
-            root[root == root[b]] = root[a]
-            out.append((a, b))
-    return out
+    near = np.triu(100 * shared >= percent * union, 1)
+    return _joined(map(np.flatnonzero, near), len(sets))
+
+
+def _in_blocks(groups: DataFrame) -> DataFrame:
+    """``group, node, n`` dealt to blocks of bounded size: ``group, a, b, node, n``.
+
+    Every two nodes of a group meet in some pair of blocks ``a, b``.
+    """
+    sizes = groups.groupBy("group").agg(F.count("*").alias("texts"), F.sum("n").alias("tokens"))
+    blocks = F.ceil(F.greatest(F.col("texts") / GROUP_TEXTS, F.col("tokens") / GROUP_TOKENS))
+    placed = groups.join(sizes.select("group", blocks.alias("blocks")), "group")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda b: b != own)
+    placed = placed.withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(own)).otherwise(others)))
+    return placed.select("group", F.least(own, "other").alias("a"), F.greatest(own, "other").alias("b"), "node", "n")
 
 
 def _frequent_tokens(docs: DataFrame, width: int, share: float) -> np.ndarray:
@@ -153,60 +197,66 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         flags[known >> np.uint64(44)] = True
         for batch in batches:
             sets = shingle_sets(batch.column("text"), width)
-            digests, indexed = np.zeros((2, len(sets)), np.int64), []
+            digests, indexed, profiles = np.zeros((2, len(sets)), np.int64), [], []
             for i, tokens in enumerate(sets):
                 digests[:, i] = np.array([tokens.sum(), mix(tokens).sum()], np.uint64).view(np.int64)
+                profiles.append(profile(tokens).tobytes())
                 is_frequent = flags[tokens >> np.uint64(44)]
                 is_frequent[is_frequent] = np.isin(tokens[is_frequent], known)
                 indexed.append(signatures(tokens, is_frequent, percent).view(np.int64))
             ends = np.cumsum([0, *map(len, indexed)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("id"), pa.array(np.array([len(s) for s in sets], np.int64)),
-                 pa.array(digests[0]), pa.array(digests[1]),
+                 pa.array(digests[0]), pa.array(digests[1]), pa.array(profiles, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(indexed)))],
-                ["key", "id", "n", "digest", "digest2", "signatures"])
+                ["key", "id", "n", "digest", "digest2", "profile", "signatures"])
 
     kind = docs.schema["id"].dataType.simpleString()
     sets = staged(docs.mapInArrow(index, f"key bigint, id {kind}, n bigint, digest bigint, digest2 bigint, "
-                                         "signatures array<bigint>"), "sets")
+                                         "profile binary, signatures array<bigint>"), "sets")
     # Texts with equal sets act as one node from here on.
     same = ["n", "digest", "digest2"]
     nodes = staged(sets.filter("n > 0").groupBy(*same).agg(
         F.min("key").alias("node"), F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first"),
-        F.first("signatures").alias("signatures")), "nodes")
+        F.first("profile").alias("profile"), F.first("signatures").alias("signatures")), "nodes")
 
     # Of the nodes with a signature in common one is the pivot, the same for most signatures of a group.
     # Any two nodes that meet under a signature meet again under its pivot.
     meet = nodes.select(F.explode("signatures").alias("signature"), "node", "n")
     order = Window.partitionBy("signature").orderBy("node")
     met = meet.select("node", "n", F.first("node").over(order).alias("pivot"), F.lead("node").over(order).alias("next"))
-    groups = staged(met.filter("node <> pivot or next is not null").select("pivot", "node", "n").distinct(), "groups")
-
-    # Large groups are compared block by block.
-    sizes = groups.groupBy("pivot").agg(F.count("*").alias("texts"), F.sum("n").alias("tokens"))
-    sizes = sizes.withColumn("blocks", F.ceil(F.greatest(F.col("texts") / GROUP_TEXTS, F.col("tokens") / GROUP_TOKENS)))
-    placed = groups.join(sizes.select("pivot", "blocks"), "pivot")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda b: b != own)
-    placed = placed.withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(own)).otherwise(others)))
-    placed = placed.select("node", "pivot", F.least(own, "other").alias("a"), F.greatest(own, "other").alias("b"))
-
-    def compare(group: pa.Table) -> pa.Table:
-        node, first = np.unique(group["node"].to_numpy(), return_index=True)
-        text = group["text"].combine_chunks().take(pa.array(first))
-        links = linked(shingle_sets(text, width), percent) if len(node) > 1 else []
-        return pa.table({"a": pa.array([node[a] for a, _ in links], pa.int64()),
-                         "b": pa.array([node[b] for _, b in links], pa.int64())})
-
-    compared = placed.join(docs.select(F.col("key").alias("node"), "text"), "node").select("pivot", "a", "b", "node", "text")
-    links = compared.groupBy("pivot", "a", "b").applyInArrow(compare, "a bigint, b bigint")
+    groups = staged(met.filter("node <> pivot or next is not null").select(F.col("pivot").alias("group"), "node", "n").distinct(), "groups")
+
+    def pairs(node: np.ndarray, joined: list[tuple[int, int]]) -> pa.Table:
+        return pa.table({"a": pa.array([node[a] for a, _ in joined], pa.int64()),
+                         "b": pa.array([node[b] for _, b in joined], pa.int64())})
+
+    def sift(rows: pa.Table) -> pa.Table:
+        profiles = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.int16).reshape(-1, PROFILE_PARTS)
+        return pairs(rows["node"].to_numpy(), may_link(profiles, rows["n"].to_numpy(), percent))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        node, first = np.unique(rows["node"].to_numpy(), return_index=True)
+        text = rows["text"].combine_chunks().take(pa.array(first))
+        return pairs(node, linked(shingle_sets(text, width), percent) if len(node) > 1 else [])
+
+    block = ["group", "a", "b"]
+    near = _in_blocks(groups).join(nodes.select("node", "profile"), "node").select(*block, "node", "n", "profile")
+    near = connected_components(near.groupBy(*block).applyInArrow(sift, "a bigint, b bigint"))
+
+    # All links lie inside these families, so each text is sent to one place and compared there.
+    family = staged(_in_blocks(near.select(F.col("component").alias("group"), "node").join(nodes.select("node", "n"), "node")), "families")
+    texts = docs.select(F.col("key").alias("node"), "text")
+    if family.count() <= BROADCAST_ROWS:
+        texts = texts.join(F.broadcast(family.select("node").distinct()), "node", "left_semi")
+    links = family.join(texts, "node").select(*block, "node", "text").groupBy(*block).applyInArrow(compare, "a bigint, b bigint")
     found = connected_components(links)
 
-    named = nodes.drop("signatures").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = nodes.drop("profile", "signatures").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = named.groupBy("component").agg(F.min("first").alias("first"))
     named = named.drop("first").join(first, "component").select(
         *same, F.col("first.id").alias("component_id"), F.col("first.key").alias("keeper_key"))
-    return sets.drop("signatures").join(named, same, "left").select(
+    return sets.drop("profile", "signatures").join(named, same, "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce(F.col("key") == F.col("keeper_key"), F.lit(True)).alias("keeper"),
         F.col("key").alias("text_key"))
