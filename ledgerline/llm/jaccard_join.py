@@ -19,7 +19,7 @@ that a smaller partner may have.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.staging import staged
-from ledgerline.llm.words import hasher, mix, windows
+from ledgerline.llm.words import hasher, in_slices, mix, windows
 
 NGRAM_WORDS, PERCENT = 4, 85
 #: Tokens in at least this share of the texts are frequent, which bounds how many there can be.
 FREQUENT_SHARE, LEAST_FREQUENT = 0.001, 8
-#: Parts of the token space that a set's profile counts.
-PROFILE_PARTS = 64
+#: A set's profile counts its tokens in parts of the token space: at least so many, and one for each 8 tokens.
+PROFILE_PARTS, PART_TOKENS = 64, 8
 #: Rows whose keys are broadcast, at most, to read only their texts; with more, the texts are shuffled.
 BROADCAST_ROWS = 1_000_000
 #: Texts, and their tokens, that one task compares with each other, about.
@@ -90,14 +90,15 @@ def signatures(tokens: np.ndarray, is_frequent: np.ndarray, percent: int) -> np.
 
 
 def profile(tokens: np.ndarray) -> np.ndarray:
-    """How many tokens fall into each part of the token space."""
-    return np.minimum(np.bincount((tokens & np.uint64(PROFILE_PARTS - 1)).astype(np.int64), minlength=PROFILE_PARTS), 32767).astype(np.int16)
+    """How many tokens fall into each part of the token space; the parts are a power of two."""
+    parts = max(PROFILE_PARTS, 1 << (len(tokens) // PART_TOKENS).bit_length())
+    return np.minimum(np.bincount((tokens & np.uint64(parts - 1)).astype(np.int64), minlength=parts), 16383).astype(np.int16)
 
 
-def _joined(near: Iterator[np.ndarray], count: int) -> list[tuple[int, int]]:
-    """Pairs that connect the same numbers as ``near`` does, which gives each number's partners."""
+def _joined(near: Iterable[tuple[int, np.ndarray]], count: int) -> list[tuple[int, int]]:
+    """Pairs that connect the same numbers as ``near``, which has numbers with their partners."""
     root, out = np.arange(count), []
-    for i, partners in enumerate(near):
+    for i, partners in near:
         for r in np.unique(root[partners]):
             if r != root[i]:
                 out.append((i, r))
@@ -105,17 +106,27 @@ def _joined(near: Iterator[np.ndarray], count: int) -> list[tuple[int, int]]:
     return out
 
 
-def may_link(profiles: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def may_link(profiles: list[np.ndarray], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Pairs that connect all sets which could link, as far as profiles tell.
 
     Two sets differ in at least as many tokens as their profiles do in sum, and
     linked ones differ in at most (100 - percent) / (100 + percent) of theirs.
+    Their sizes are so close that one has at most twice the other's parts.
     """
-    def near(i: int) -> np.ndarray:
-        differ = np.abs(profiles[i + 1:].astype(np.int32) - profiles[i]).sum(1)
-        return i + 1 + np.flatnonzero((100 + percent) * differ <= (100 - percent) * (sizes[i + 1:] + sizes[i]))
-
-    return _joined(map(near, range(len(sizes))), len(sizes))
+    def near() -> Iterator[tuple[int, np.ndarray]]:
+        parts = np.array([len(p) for p in profiles])
+        for k in np.unique(parts):
+            own, double = np.flatnonzero(parts == k), np.flatnonzero(parts == 2 * k)
+            table = np.stack([profiles[i] for i in own] + [profiles[i][:k] + profiles[i][k:] for i in double])
+            which = np.concatenate([own, double])
+            for place, i in enumerate(own):
+                others = which[place + 1:]
+                close = (100 - percent) * (sizes[others] + sizes[i])
+                differ = np.concatenate([np.abs(table[a:a + 256] - table[place]).sum(1, dtype=np.int64)
+                                         for a in range(place + 1, len(table), 256)] or [others])
+                yield i, others[(100 + percent) * differ <= close]
+
+    return _joined(near(), len(sizes))
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -140,7 +151,7 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             shared += present @ present.T
     union = sizes[:, None] + sizes[None, :] - shared
     near = np.triu(100 * shared >= percent * union, 1)
-    return _joined(map(np.flatnonzero, near), len(sets))
+    return _joined(enumerate(map(np.flatnonzero, near)), len(sets))
 
 
 def _in_blocks(groups: DataFrame) -> DataFrame:
@@ -195,7 +206,7 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         known = frequent.value
         flags = np.zeros(1 << 20, bool)
         flags[known >> np.uint64(44)] = True
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = shingle_sets(batch.column("text"), width)
             digests, indexed, profiles = np.zeros((2, len(sets)), np.int64), [], []
             for i, tokens in enumerate(sets):
@@ -232,7 +243,7 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          "b": pa.array([node[b] for _, b in joined], pa.int64())})
 
     def sift(rows: pa.Table) -> pa.Table:
-        profiles = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.int16).reshape(-1, PROFILE_PARTS)
+        profiles = [np.frombuffer(p, np.int16) for p in rows["profile"].to_pylist()]
         return pairs(rows["node"].to_numpy(), may_link(profiles, rows["n"].to_numpy(), percent))
 
     def compare(rows: pa.Table) -> pa.Table:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.labelled import labelled_sample, logistic_fit
-from ledgerline.llm.words import LETTERS, WordHasher, Words
+from ledgerline.llm.words import LETTERS, WordHasher, Words, in_slices
 
 #: Words are told apart by this many bits of their hash, which bounds the model at 4 MB.
 WORD_BITS = 20
@@ -74,7 +74,7 @@ class ToxicityModel:
 def _continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct pairs of a word and the one before it, per class and fold of the sample."""
     hasher = WordHasher(LETTERS)
-    for batch in batches:
+    for batch in in_slices(batches):
         words = hasher(batch.column("text"))
         part = batch.column("part").to_numpy()
         before = np.roll(words.hashes, 1)
@@ -113,7 +113,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(LETTERS)
-        for batch in batches:
+        for batch in in_slices(batches):
             words, fold = hasher(batch.column("text")), batch.column("fold").to_numpy()
             spans = np.stack([most_toxic_span(words, ratios) for ratios in others.value])
             yield pa.RecordBatch.from_arrays([pa.array(spans[fold, np.arange(len(fold))]), batch.column("label")], ["x", "y"])
@@ -137,7 +137,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(LETTERS)
-        for batch in batches:
+        for batch in in_slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.scores(hasher(batch.column(1))))],
                                              [id_col, "score"])
 
@@ -151,7 +151,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(LETTERS)
-        for batch in batches:
+        for batch in in_slices(batches):
             yield batch.filter(pa.array(shared.value.scores(hasher(batch.column(at))) < threshold))
 
     return docs.mapInArrow(run, docs.schema)

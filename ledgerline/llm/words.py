@@ -9,6 +9,7 @@ words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -165,3 +166,10 @@ def windows(words: np.ndarray, width: int) -> np.ndarray:
 def hasher(alphabet_name: str) -> WordHasher:
     """The process's own hasher for ``"spaced"`` or ``"letters"`` words."""
     return WordHasher({"spaced": SPACED, "letters": LETTERS}[alphabet_name])
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds what a task holds at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
