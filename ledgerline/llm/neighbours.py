@@ -141,7 +141,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
 
     near = left.groupBy("block", "group").cogroup(right.groupBy("block", "group")).applyInArrow(
         search, "query_id bigint, vec_id bigint, score double")
-    near = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")) if blocks > 1 else near
+    near = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
