@@ -14,16 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import ntz_literal, to_warehouse_form, truncate_to_second
+from ledgerline.functions.columns import to_warehouse_form, truncate_to_second
 from ledgerline.schemas import SUMMARY_COLUMNS
 from ledgerline.sources.tables import ParquetTable
 
 PUBLISH_KEYS = ["aggregation_date", "region", "product_id"]
 
-# Below this much history plus warehouse, comparing every key is cheaper than
-# keeping the ledger of published stamps.
-LEDGER_MIN_BYTES = 256 * 1024 * 1024
-
 # Target size of one rewritten warehouse file.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -75,8 +71,7 @@ class PublishResult:
 
 
 def publish(history: ParquetTable, warehouse: ParquetTable, staging: ParquetTable,
-            mode: str = "new_only", limit: int | None = None,
-            ledger: ParquetTable | None = None, ledger_min_bytes: int = LEDGER_MIN_BYTES) -> PublishResult:
+            mode: str = "new_only", limit: int | None = None) -> PublishResult:
     """Append history rows to the warehouse, sorted by region.
 
     ``mode="full"`` appends every history row (the whole history, repeats
@@ -86,34 +81,17 @@ def publish(history: ParquetTable, warehouse: ParquetTable, staging: ParquetTabl
     The rows are staged first, so the count sent and the append read the same
     rows even while the warehouse changes.
 
-    ``ledger`` (new_only mode) lists history stamps already published in
-    full. Only the other stamps are compared key by key, with the stamp
-    filter pushed into both scans, so a weekly publish costs about one
-    snapshot instead of the whole history and warehouse. A stamp enters the
-    ledger only after a publish whose rows all arrived. The ledger is used
-    once history and warehouse together reach ``ledger_min_bytes``; below
-    that, comparing every key is cheaper.
+    ``new_only`` compares every key at every size, reading three columns of
+    each side, so late rows of an old stamp and rows that a limited publish
+    left out are sent by the next one.
     """
     hist = history.read()
     if hist.isEmpty():
         return PublishResult(0, 0)
-    candidates = None
     if mode == "full":
         rows = to_warehouse_form(hist)
     elif mode == "new_only":
         held = warehouse.read() if warehouse.exists() else hist.limit(0)
-        if ledger is not None and history.size_bytes() + warehouse.size_bytes() < ledger_min_bytes:
-            ledger = None
-        if ledger is not None:
-            stamps = hist.select("aggregation_date").distinct()
-            if ledger.exists():
-                stamps = stamps.join(ledger.read(), "aggregation_date", "left_anti")
-            candidates = [r[0] for r in stamps.collect()]
-            if not candidates:
-                return PublishResult(0, 0)
-            hist = hist.filter(F.col("aggregation_date").isin([ntz_literal(t) for t in candidates]))
-            seconds = sorted({t.replace(microsecond=0) for t in candidates})
-            held = held.filter(F.col("aggregation_date").isin([ntz_literal(t) for t in seconds]))
         rows = rows_to_publish(hist, held)
     else:
         raise ValueError(f"unknown publish mode {mode!r}")
@@ -123,10 +101,6 @@ def publish(history: ParquetTable, warehouse: ParquetTable, staging: ParquetTabl
     staging.overwrite(rows.observe(staged, F.count(F.lit(1)).alias("rows")))
     sent = staged.get["rows"]
     received = warehouse.append(cluster_by_region(staging.read())) if sent else 0
-    if candidates and sent == received:
-        spark = staging.spark
-        done_now = spark.createDataFrame([(t,) for t in candidates], "aggregation_date timestamp_ntz")
-        ledger.append(done_now, read_back=False)
     return PublishResult(sent, received)
 
 

@@ -129,6 +129,3 @@ SUMMARY_PARTIALS_SCHEMA = T.StructType(
         T.StructField("as_of", T.TimestampNTZType()),
     ]
 )
-
-# History stamps whose rows have all reached the warehouse.
-PUBLISHED_STAMPS_SCHEMA = T.StructType([T.StructField("aggregation_date", T.TimestampNTZType())])

@@ -298,38 +298,20 @@ def test_stamps_do_not_move_with_the_session_time_zone(spark):
     assert row.a == ts and row.b == ts.replace(microsecond=0)
 
 
-def test_publish_with_a_ledger_checks_only_unpublished_stamps(spark, work_dir):
-    from ledgerline.schemas import PUBLISHED_STAMPS_SCHEMA
-
+def test_publishing_sends_late_rows_and_what_a_limit_left_out(spark, work_dir):
     t = TableSet(work_dir)
     history = t.table(spark, "summary_history", SUMMARY_SCHEMA)
     warehouse = t.table(spark, "warehouse_summary", SUMMARY_SCHEMA)
-    ledger = t.table(spark, "published_stamps", PUBLISHED_STAMPS_SCHEMA)
-    s1, s2 = dt.datetime(2024, 7, 2, 12, 45, 0, 250000), dt.datetime(2024, 7, 9, 12, 45, 0, 750000)
-    history.append(spark.createDataFrame([("North", p, 1, 1.0, 1.0, s1) for p in range(5)], SUMMARY_SCHEMA))
-    # A copy of the first stamp that stopped after two rows.
-    warehouse.append(spark.createDataFrame([("North", p, 1, 1.0, 1.0, s1.replace(microsecond=0)) for p in range(2)],
-                                           SUMMARY_SCHEMA))
-    assert publish(history, warehouse, t.table(spark, "s1"), ledger=ledger, ledger_min_bytes=0).received_rows == 3
-    assert [r[0] for r in ledger.read().collect()] == [s1]
-    history.append(spark.createDataFrame([(None, p, None, 2.0, None, s2) for p in range(4)], SUMMARY_SCHEMA))
-    assert publish(history, warehouse, t.table(spark, "s2"), ledger=ledger, ledger_min_bytes=0).received_rows == 4
-    assert publish(history, warehouse, t.table(spark, "s3"), ledger=ledger, ledger_min_bytes=0).received_rows == 0
-    assert warehouse.count() == 9
-    assert sorted(r[0] for r in ledger.read().collect()) == [s1, s2]
-
-
 
-def test_small_tables_publish_without_the_ledger(spark, work_dir):
-    from ledgerline.schemas import PUBLISHED_STAMPS_SCHEMA
+    def add(products):
+        history.append(spark.createDataFrame([("North", p, 1, 1.0, 1.0, TS) for p in products], SUMMARY_SCHEMA))
 
-    t = TableSet(work_dir)
-    history = t.table(spark, "summary_history", SUMMARY_SCHEMA)
-    warehouse = t.table(spark, "warehouse_summary", SUMMARY_SCHEMA)
-    ledger = t.table(spark, "published_stamps", PUBLISHED_STAMPS_SCHEMA)
-    history.append(spark.createDataFrame([("East", p, 1, 1.0, 1.0, TS) for p in range(3)], SUMMARY_SCHEMA))
-    assert publish(history, warehouse, t.table(spark, "s"), ledger=ledger).received_rows == 3
-    assert not ledger.exists()
+    add(range(5))
+    assert publish(history, warehouse, t.table(spark, "s1"), limit=2).received_rows == 2
+    assert publish(history, warehouse, t.table(spark, "s2")).received_rows == 3
+    add(range(5, 8))  # they arrive late, under a stamp already published
+    assert publish(history, warehouse, t.table(spark, "s3")).received_rows == 3
+    assert publish(history, warehouse, t.table(spark, "s4")).received_rows == 0
 
 
 def test_object_store_uris_are_given_to_arrow_in_its_own_scheme():
