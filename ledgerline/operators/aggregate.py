@@ -47,29 +47,31 @@ def region_totals(fact: DataFrame) -> DataFrame:
     return summarize(fact.select("region", "quantity", "sale_amount"), ["region"], rows_as="sale_rows")
 
 
-def summary_totals_check(fact: DataFrame) -> DataFrame:
-    """Check that the summary's totals equal the fact table's own totals.
+def summary_totals_check(fact: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """Check that a summary's totals equal the fact table's own totals.
 
-    One pass computes the per-group partial sums; the fact totals are the sums
-    of the group counts, so the fact table is scanned only once.
+    Without ``summary``, a fresh one is checked. The fact totals come from the
+    sales themselves, so a summary that lost or altered a group is found.
     """
-    groups = (
-        fact.groupBy("region", "product_id")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum("quantity").alias("q"),
-            F.sum(F.col("sale_amount").cast("decimal(18,2)")).alias("a"),
-            F.count("quantity").alias("nq"),
-            F.count("sale_amount").alias("na"),
+    summed = (aggregate_sales(fact) if summary is None else summary).agg(
+        F.struct(
+            F.count(F.lit(1)).alias("groups"),
+            F.sum("total_quantity").cast("bigint").alias("quantity"),
+            F.sum(F.col("total_amount").cast("decimal(38,2)")).cast("double").alias("amount"),
         )
     )
-    total = groups.agg(
-        F.sum("rows").cast("bigint").alias("fact_rows"),
-        F.sum("q").cast("bigint").alias("fact_quantity"),
-        F.sum("a").cast("double").alias("fact_amount"),
-        F.count(F.lit(1)).alias("groups"),
-        F.sum(F.col("q").cast("bigint")).cast("bigint").alias("summary_quantity"),
-        F.sum(F.col("a").cast("double").cast("decimal(38,2)")).cast("double").alias("summary_amount"),
+    total = fact.agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.sum("quantity").cast("bigint").alias("fact_quantity"),
+        amount_sum("sale_amount").alias("fact_amount"),
+    ).withColumn("summed", summed.scalar())
+    total = total.select(
+        "fact_rows",
+        "fact_quantity",
+        "fact_amount",
+        F.col("summed.groups").alias("groups"),
+        F.col("summed.quantity").alias("summary_quantity"),
+        F.col("summed.amount").alias("summary_amount"),
     )
     return total.withColumn(
         "matches",

@@ -14,19 +14,29 @@ ON_TIME_DAYS = 365
 
 
 def batch_profile(batches: DataFrame) -> DataFrame:
-    """Per batch: size, distinct rows and keys, null counts and the date range."""
-    return batches.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*BATCH_COLUMNS)).alias("distinct_rows"),
-        F.count_distinct("sale_id").alias("distinct_keys"),
-        F.count_if(F.col("sale_id").isNull()).alias("null_key_rows"),
-        F.count_if(F.col("quantity").isNull()).alias("null_quantity"),
-        F.count_if(F.col("sale_date").isNull()).alias("null_sale_date"),
-        F.count_if(F.col("sale_amount").isNull()).alias("null_sale_amount"),
-        F.count_if(F.col("region").isNull()).alias("null_region"),
+    """Per batch: size, distinct rows and keys, null counts and the date range.
+
+    Equal rows are counted first, then keys, then batches. Each level shuffles
+    fewer rows, and none is repeated for a second distinct count.
+    """
+    nullable = ["quantity", "sale_date", "sale_amount", "region"]
+    per_row = batches.groupBy(*BATCH_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_key = per_row.groupBy("batch_id", "sale_id").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        *[F.sum(F.when(F.col(c).isNull(), F.col("copies")).otherwise(0)).alias(f"null_{c}") for c in nullable],
         F.min("sale_date").alias("min_sale_date"),
         F.max("sale_date").alias("max_sale_date"),
     )
+    return per_key.groupBy("batch_id").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("distinct_rows").alias("distinct_rows"),
+        F.count("sale_id").alias("distinct_keys"),
+        F.sum(F.when(F.col("sale_id").isNull(), F.col("rows")).otherwise(0)).alias("null_key_rows"),
+        *[F.sum(f"null_{c}").alias(f"null_{c}") for c in nullable],
+        F.min("min_sale_date").alias("min_sale_date"),
+        F.max("max_sale_date").alias("max_sale_date"),
+    )
 
 
 def late_sales(batches: DataFrame) -> DataFrame:

@@ -116,6 +116,18 @@ def classify_batch(rows: DataFrame, fact: DataFrame) -> DataFrame:
 QUARANTINE_REASONS = ["null_key", "region_too_long"]
 
 
+def quarantine_rejected(classified: DataFrame, quarantine: ParquetTable) -> None:
+    """Append the rejected rows that the quarantine table lacks, exact repeats counted.
+
+    A week that runs again after it finished, or stopped partway, adds no row twice.
+    """
+    rejected = classified.filter(F.col("status").isin(*QUARANTINE_REASONS)).select(
+        *BATCH_COLUMNS, F.col("status").alias("reason")
+    )
+    held = quarantine.read().select(*BATCH_COLUMNS, "reason")
+    quarantine.append(rejected.exceptAll(held), read_back=False)
+
+
 def classify_weeks(rows: DataFrame, fact: DataFrame) -> DataFrame:
     """``classify_batch`` for several weeks loaded one after another, in one pass.
 
@@ -163,10 +175,7 @@ def quarantine_load(rows: DataFrame, fact: ParquetTable, quarantine: ParquetTabl
     raw_rows = raw.get["rows"]
     counts = classes.get
     if counts["quarantined"]:
-        quarantine.append(
-            staged.filter(F.col("status").isin(*QUARANTINE_REASONS)).withColumnRenamed("status", "reason"),
-            read_back=False,
-        )
+        quarantine_rejected(staged, quarantine)
     inserted = 0
     new = staged.filter(F.col("status") == "new").select(*SALE_COLUMNS)
     if counts["new"] > 0:

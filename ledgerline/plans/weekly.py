@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import region_too_long
 from ledgerline.operators.clean import batch_of, clean_sales, conform_sales
-from ledgerline.operators.load import QUARANTINE_REASONS, classify_weeks, insert_if_absent, quarantine_load
+from ledgerline.operators.load import classify_weeks, insert_if_absent, quarantine_load, quarantine_rejected
 from ledgerline.operators.snapshots import append_snapshot_incremental
 from ledgerline.operators.warehouse import publish
 from ledgerline.schemas import (
@@ -109,6 +109,12 @@ class StageLog:
         )
         self.pending.append(row)
 
+    def fail(self, error: Exception) -> None:
+        """Record the stage that the error stopped: the first without a row so far."""
+        if len(self.pending) < len(STAGES):
+            started = self.pending[-1][6] if self.pending else _now()
+            self.record(STAGES[len(self.pending)], started, "failed", str(error) or type(error).__name__)
+
     def flush(self) -> None:
         if self.pending:
             rows = self.targets.spark.createDataFrame(self.pending, RUN_TASK_SCHEMA)
@@ -171,6 +177,9 @@ def _logged(stages):
         log = StageLog(targets, batch_id, run_ts)
         try:
             return stages(batches, targets, batch_id, run_ts, log)
+        except Exception as e:
+            log.fail(e)
+            raise
         finally:
             log.flush()
 
@@ -299,7 +308,8 @@ def replay_weeks(batches: DataFrame, targets: Targets, weeks: list[int] | None =
     seen = Observation(f"replay-raw-{uuid.uuid4().hex}")
     observed = rows.observe(seen, *[F.count_if(F.col("batch_id") == b).alias(f"w{b}") for b in pending])
     staging = targets.staging("replay-classify")
-    staging.overwrite(classify_weeks(observed, targets.fact.read()))
+    # Each week then reads only its own slice.
+    staging.overwrite(classify_weeks(observed, targets.fact.read()), partition_by=["batch_id", "status"])
     staged = staging.read()
     raw = seen.get
     counts = {(r[0], r[1]): r[2] for r in staged.groupBy("batch_id", "status").count().collect()}
@@ -318,13 +328,15 @@ def replay_weeks(batches: DataFrame, targets: Targets, weeks: list[int] | None =
             report.quarantined_rows = counts.get((b, "null_key"), 0) + counts.get((b, "region_too_long"), 0)
             report.stored_keys = counts.get((b, "stored"), 0)
             if report.quarantined_rows:
-                rejected = week.filter(F.col("status").isin(*QUARANTINE_REASONS))
-                targets.quarantine.append(rejected.withColumnRenamed("status", "reason"), read_back=False)
+                quarantine_rejected(week, targets.quarantine)
             new = week.filter(F.col("status") == "new").select(*SALE_COLUMNS)
             staged_new = counts.get((b, "new"), 0)
             report.inserted_rows = targets.fact.append(new) if staged_new else 0
             log.record("load", t, "success")
             _snapshot_and_publish(targets, run_ts, report, log, new, staged_new)
+        except Exception as e:
+            log.fail(e)
+            raise
         finally:
             log.flush()
         reports.append(report)

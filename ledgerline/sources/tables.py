@@ -129,12 +129,12 @@ class ParquetTable:
         reader = self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
         return reader.parquet(*added).count()
 
-    def overwrite(self, df: DataFrame) -> None:
+    def overwrite(self, df: DataFrame, partition_by: list[str] | None = None) -> None:
         dest = qualified(self.spark, self.path).rstrip("/") + "/"
         for f in df.inputFiles():
             if f.startswith(dest) or f == dest.rstrip("/"):
                 raise ValueError(f"refusing to overwrite {self.path}: the frame reads {f} from it")
-        df.write.mode("overwrite").parquet(self.path)
+        df.write.mode("overwrite").parquet(self.path, partitionBy=partition_by)
 
 
 class LayeredTable(ParquetTable):

@@ -39,9 +39,16 @@ INSERT_SCHEMA = T.StructType(
 PARTIALS_SCHEMA = T.StructType([f for f in SUMMARY_PARTIALS_SCHEMA.fields if f.name != "as_of"])
 
 
-def table_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over a table stored as a folder, or as one file in a folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+def table_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over a table stored as a folder, or as one file in a folder.
+
+    All files that have arrived form one micro-batch, so a week delivered in
+    several files is judged as a whole. Set ``files_per_trigger`` only where no
+    week is spread over files.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -116,11 +123,12 @@ class StreamingLoad:
         state = self._partials_at(epochs[-1]) if epochs else self._base_partials()
         return summary_from_partials(state)
 
-    def run(self, batches_path: str, checkpoint: str) -> None:
+    def run(self, batches_path: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
         if self.summary:
             # The base is the fact table before the stream inserts anything.
             self._base_partials()
-        _run_available(table_stream(self.spark, batches_path, BATCH_SCHEMA), self.handle, checkpoint)
+        stream = table_stream(self.spark, batches_path, BATCH_SCHEMA, files_per_trigger)
+        _run_available(stream, self.handle, checkpoint)
 
 
 class StreamingDedupe:

@@ -45,7 +45,7 @@ def test_the_load_stream_handles_weeks_arriving_in_separate_micro_batches(spark,
 
     copy_tables(spark, TableSet(small_dir), ws, ["fact_sales"])
     split = StreamingLoad(spark, ws, ws.table(spark, "fact_sales", SALE_SCHEMA))
-    split.run(deliveries, ws.path("_checkpoint_split"))
+    split.run(deliveries, ws.path("_checkpoint_split"), files_per_trigger=1)
     assert len(split.inserts.epochs()) > 1
 
     whole_ws = TableSet(os.path.join(work_dir, "whole"))
