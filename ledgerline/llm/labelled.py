@@ -27,13 +27,15 @@ def held_out(id_col: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def logistic_fit(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and intercept that turn a score into a probability; a little ridge keeps them finite."""
-    center, scale = (float(x.mean()), float(x.std()) or 1.0) if len(x) else (0.0, 1.0)
-    z = np.stack([(x - center) / scale, np.ones(len(x))], 1)
-    w, ridge = np.zeros(2), np.diag([0.1, 0.01])
+def logistic_fit(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[np.ndarray, float]:
+    """Slopes of the columns of ``x`` and intercept that turn them into a probability; a little ridge keeps them finite."""
+    center, scale = x.mean(0), x.std(0)
+    scale = np.where(scale > 1e-9, scale, 1.0)
+    z = np.column_stack([(x - center) / scale, np.ones(len(x))])
+    w, ridge = np.zeros(z.shape[1]), np.diag([0.1] * x.shape[1] + [0.01])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
         step = np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + ridge, z.T @ (y - p) - ridge @ w)
         w = w + np.clip(step, -2, 2)
-    return w[0] / scale, w[1] - w[0] * center / scale
+    slopes = w[:-1] / scale
+    return slopes, float(w[-1] - slopes @ center)

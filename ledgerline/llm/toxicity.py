@@ -1,9 +1,13 @@
 """Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary text.
 
 A word's likelihood in a class rests on its continuation count there: the
-number of different words it follows. So a text copied a thousand times counts
-once. What a class gives up by discounting goes to the words of both classes,
-by their shared continuation counts, which keeps rare words from deciding.
+number of different words it follows. What a class gives up by discounting goes
+to all words by the number of labelled texts that hold them, which keeps
+rare words from deciding. A text copied a thousand times counts once.
+
+A text is as toxic as its most toxic word. The more words a text has, the more of
+them look toxic by chance. So a word's evidence is weighed by the number of toxic
+texts behind it, and the probability allows for the text's length.
 """
 
 from __future__ import annotations
@@ -17,114 +21,175 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.labelled import labelled_sample, logistic_fit
+from ledgerline.llm.staging import staged
 from ledgerline.llm.words import LETTERS, WordHasher, Words, in_slices
 
-#: Words are told apart by this many bits of their hash, which bounds the model at 4 MB.
-WORD_BITS = 20
+#: Words are told apart by this many bits of their hash, and the words before them by the other bits of 64.
+WORD_BITS = 40
 DISCOUNT = 0.75
+#: A word of this many toxic texts has half of its evidence; a word of one text has none.
+HALF_SUPPORT = 2
 #: Labelled documents the models learn from, at most.
 SAMPLE_ROWS = 50_000
-#: Parts of the sample that judge each other, to turn likelihoods into probabilities.
+#: Parts of the labelled texts that judge each other, to turn likelihoods into probabilities.
 FOLDS = 5
-#: Words in a row whose likelihoods are compared; a text is as toxic as its most toxic span.
-SPAN_WORDS = 1
+#: Up to this many labelled or repeated texts, their keys are sent to the documents instead of the reverse.
+BROADCAST_TEXTS = 2_000_000
 
 
-def _bins(hashes: np.ndarray) -> np.ndarray:
+def _keys(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
 
 
-def log_ratio(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Per word, the toxic less the ordinary log-likelihood, from continuation counts."""
-    shared = ordinary + toxic + 0.5
-    shared = shared / shared.sum()
-    likelihoods = []
-    for counts in (ordinary, toxic):
-        total = max(counts.sum(), 1.0)
-        left_over = 1 - np.maximum(counts - DISCOUNT, 0).sum() / total
-        likelihoods.append(np.maximum(counts - DISCOUNT, 0) / total + left_over * shared)
-    return np.log(likelihoods[1] / likelihoods[0]).astype(np.float32)
-
-
-def most_toxic_span(words: Words, ratios: np.ndarray, span: int = SPAN_WORDS) -> np.ndarray:
-    """Per text, the largest mean log-ratio over ``span`` words in a row; 0 without words."""
-    out = np.zeros(len(words))
-    values = ratios[_bins(words.hashes)].astype(np.float64)
-    for i in range(len(words)):
-        own = values[words.offsets[i]:words.offsets[i + 1]]
-        if len(own):
-            k = min(span, len(own))
-            out[i] = own.max() if k == 1 else np.convolve(own, np.full(k, 1 / k), "valid").max()
-    return out
+def _likelihood(count: np.ndarray, total: int, different: int, shared: np.ndarray) -> np.ndarray:
+    """Discounted continuation counts; the rest of the mass goes by ``shared``."""
+    left_over = DISCOUNT * different / total if total else 1.0
+    return np.maximum(count - DISCOUNT, 0) / max(total, 1) + left_over * shared
 
 
 @dataclass
 class ToxicityModel:
-    """Log-ratios per word bin, and how a text's largest one becomes a probability."""
-
-    ratios: np.ndarray
-    slope: float
-    intercept: float
+    """The words that speak for toxicity, and how a text's strongest one becomes a probability."""
+
+    keys: np.ndarray  # sorted
+    evidence: np.ndarray  # log-likelihood ratio per key; any other word has 0
+    slopes: np.ndarray | None = None  # for the evidence and the length
+    intercept: float = 0.0
+
+    def features(self, words: Words) -> np.ndarray:
+        """Per text, the evidence of its most toxic word (0 without words) and the logarithm of its length."""
+        sizes = np.diff(words.offsets)
+        out, filled = np.stack([np.zeros(len(words)), np.log1p(sizes)], 1), sizes > 0
+        if len(self.keys) and filled.any():
+            keys = _keys(words.hashes)
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            values = np.where(self.keys[at] == keys, self.evidence[at], 0)
+            out[filled, 0] = np.maximum.reduceat(values, words.offsets[:-1][filled])
+        return out
 
     def scores(self, words: Words) -> np.ndarray:
-        x = self.slope * most_toxic_span(words, self.ratios) + self.intercept
+        x = self.intercept + (self.features(words) @ self.slopes if self.slopes is not None else np.zeros(len(words)))
         return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
 def _continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct pairs of a word and the one before it, per class and fold of the sample."""
+    """The distinct pairs of a word and the one before it, per class and fold."""
     hasher = WordHasher(LETTERS)
     for batch in in_slices(batches):
         words = hasher(batch.column("text"))
         part = batch.column("part").to_numpy()
         before = np.roll(words.hashes, 1)
         before[words.offsets[:-1][np.diff(words.offsets) > 0]] = 0
-        bits = np.uint64(62 - WORD_BITS)
-        pair = (_bins(words.hashes).astype(np.uint64) << bits) | (before >> (np.uint64(64) - bits))
+        pair = (words.hashes >> np.uint64(64 - WORD_BITS) << np.uint64(64 - WORD_BITS)) | (before >> np.uint64(WORD_BITS))
         of = np.repeat(part, np.diff(words.offsets))
         for k in np.unique(part):
-            pairs = np.unique(pair[of == k]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), k, np.int32)), pa.array(pairs)],
-                                             ["part", "pair"])
+            pairs = np.unique(pair[of == k]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(np.full(len(pairs), 1 << k, np.int32))],
+                                             ["pair", "parts"])
+
+
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per word and part, the texts that hold it; each of n copies counts as 1 / n."""
+    hasher = WordHasher(LETTERS)
+    for batch in in_slices(batches):
+        words = hasher(batch.column("text"))
+        part, share = batch.column("part").to_numpy(), 1 / batch.column("copies").to_numpy()
+        keys, text = _keys(words.hashes), np.repeat(np.arange(len(words)), np.diff(words.offsets))
+        order = np.lexsort((keys, text))
+        keys, text = keys[order], text[order]
+        first = np.ones(len(keys), bool)
+        first[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
+        keys, text = keys[first], text[first]
+        for k in np.unique(part):
+            own = part[text] == k
+            found, at = np.unique(keys[own], return_inverse=True)
+            texts = np.bincount(at, share[text[own]], len(found))
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), k, np.int32)), pa.array(texts)],
+                                             ["word", "part", "texts"])
+
+
+def _word_counts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per word of the documents: ``word, shared``, and for each fold ``f`` what the other folds hold.
+
+    ``shared`` is the number of texts with the word. ``ordinary_f`` and ``toxic_f`` are
+    continuation counts and ``support_f`` the number of toxic texts, all without fold
+    ``f``. Fold ``FOLDS`` is empty, so its columns count everything.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
+    texts = texts.withColumn("text_key", F.xxhash64("text"))
+    marks = (labels.filter(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull())
+             .groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").cast("int").alias("label")))
+    known = (texts.select("id", "text_key").join(marks, "id", "left").groupBy("text_key")
+             .agg(F.max("label").alias("label"), F.count("*").alias("copies")).filter("label is not null or copies > 1"))
+    known = staged(known, "known-texts")
+    if known.count() <= BROADCAST_TEXTS:
+        known = F.broadcast(known)
+    part = F.col("label") * FOLDS + F.pmod("text_key", F.lit(FOLDS)).cast("int")
+    parted = texts.join(known, "text_key", "left").select(
+        "text", F.coalesce(part, F.lit(-1)).alias("part"), F.coalesce("copies", F.lit(1)).alias("copies"))
+
+    everything = (1 << FOLDS) - 1
+    others = [everything & ~(1 << f) for f in range(FOLDS + 1)]
+    pairs = parted.filter("part >= 0").select("text", "part").mapInArrow(_continuations, "pair bigint, parts int")
+    pairs = pairs.groupBy("pair").agg(F.bit_or("parts").alias("parts"))
+    continued = pairs.groupBy(F.shiftrightunsigned("pair", 64 - WORD_BITS).alias("word")).agg(*[
+        F.count_if(F.col("parts").bitwiseAND(mask << FOLDS * toxic) != 0).alias(f"{name}_{f}")
+        for toxic, name in enumerate(("ordinary", "toxic")) for f, mask in enumerate(others)])
+    held = parted.mapInArrow(_holders, "word bigint, part int, texts double").groupBy("word").agg(
+        F.round(F.sum("texts")).alias("shared"),
+        *[F.round(F.sum(F.when((F.col("part") >= FOLDS) & (F.col("part") != FOLDS + f), F.col("texts")).otherwise(0.0)))
+          .alias(f"support_{f}") for f in range(FOLDS + 1)])
+    return held.join(continued, "word", "left")
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
                    id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Fit the two models to ``labels`` (``id_col, toxic``) and their documents.
 
-    At most ``sample_rows`` labelled documents are used, drawn by a hash of the
-    id. Each fold of them is scored with the counts of the others, and these scores
-    decide how a log-ratio becomes a probability. Without documents of
-    both classes every score is the share of toxic ones.
+    At most ``sample_rows`` labelled documents are used, drawn by a hash of the id.
+    Each is scored with the counts of the other folds, and these scores decide how
+    evidence becomes a probability. Without documents of both classes every score
+    is the share of toxic ones.
     """
     sample = labelled_sample(docs, labels, "toxic", sample_rows, id_col, text_col)
+    known = sample.select(F.col("id").alias(id_col), F.col("text").alias(text_col))
+    counts = staged(_word_counts(known, labels, id_col, text_col), "word-counts")
+    classes = [f"{name}_{f}" for name in ("ordinary", "toxic") for f in range(FOLDS + 1)]
+    totals = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["shared", *classes]],
+                        *[F.count_if(F.col(c) > 0).alias(f"{c}_words") for c in classes]).first()
+    # Only words of several toxic texts can speak for toxicity.
+    found = counts.filter(f"support_{FOLDS} > 1").orderBy("word").toArrow()
+    column = {c: found[c].to_numpy() for c in found.column_names}
+    shared = column["shared"] / max(totals["shared"], 1)
+
+    def model(fold: int) -> ToxicityModel:
+        """What all folds but this one say."""
+        ordinary, toxic = (_likelihood(column[c], totals[c], totals[f"{c}_words"], shared)
+                           for c in (f"ordinary_{fold}", f"toxic_{fold}"))
+        support = column[f"support_{fold}"]
+        evidence = np.log(toxic / ordinary) * support / (support + HALF_SUPPORT)
+        kept = (evidence > 0) & (support > 1)
+        return ToxicityModel(column["word"][kept], evidence[kept].astype(np.float32))
+
     sample = sample.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold"))
-    pairs = sample.select("text", (F.col("label") * FOLDS + F.col("fold")).alias("part")).mapInArrow(
-        _continuations, "part int, pair bigint")
-    word = F.shiftright("pair", 62 - WORD_BITS).cast("int").alias("word")
-    # At most 2 * FOLDS * 2**WORD_BITS rows, whatever the corpus.
-    counted = pairs.distinct().groupBy("part", word).agg(F.count("*").cast("int").alias("n")).toArrow()
-    counts = np.zeros((2 * FOLDS, 1 << WORD_BITS), np.int32)
-    counts[counted["part"].to_numpy(), counted["word"].to_numpy()] = counted["n"].to_numpy()
-    ordinary, toxic = counts[:FOLDS].sum(0), counts[FOLDS:].sum(0)
-    # Each fold is judged by the counts of the others.
-    others = sample.sparkSession.sparkContext.broadcast(
-        [log_ratio(ordinary - counts[f], toxic - counts[FOLDS + f]) for f in range(FOLDS)])
+    others = sample.sparkSession.sparkContext.broadcast([model(f) for f in range(FOLDS)])
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(LETTERS)
         for batch in in_slices(batches):
             words, fold = hasher(batch.column("text")), batch.column("fold").to_numpy()
-            spans = np.stack([most_toxic_span(words, ratios) for ratios in others.value])
-            yield pa.RecordBatch.from_arrays([pa.array(spans[fold, np.arange(len(fold))]), batch.column("label")], ["x", "y"])
+            x = np.stack([m.features(words) for m in others.value])[fold, np.arange(len(fold))]
+            yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), batch.column("label")],
+                                             ["evidence", "length", "y"])
 
-    seen = sample.mapInArrow(judged, "x double, y int").toArrow()
-    x, y = seen["x"].to_numpy(), seen["y"].to_numpy()
+    seen = sample.mapInArrow(judged, "evidence double, length double, y int").toArrow()
+    x, y = np.stack([seen["evidence"].to_numpy(), seen["length"].to_numpy()], 1), seen["y"].to_numpy()
     if len(np.unique(y)) < 2:
         share = np.clip(y.mean() if len(y) else 0.0, 1e-6, 1 - 1e-6)
-        return ToxicityModel(np.zeros(1 << WORD_BITS, np.float32), 0.0, float(np.log(share / (1 - share))))
-    slope, intercept = logistic_fit(x, y)
-    return ToxicityModel(log_ratio(ordinary, toxic), max(slope, 0.0), intercept)
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0, np.float32), None, float(np.log(share / (1 - share))))
+    fitted = model(FOLDS)
+    fitted.slopes, fitted.intercept = logistic_fit(x, y)
+    return fitted
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -83,6 +83,17 @@ def test_toxicity_and_quality_on_documents_held_out(spark):
     assert {r.score for r in quality.score_quality(docs, quality.train_quality(docs, nothing)).collect()} == {0.5}
 
 
+def test_words_of_one_toxic_text_do_not_reject_clean_ones(spark):
+    rows = [(i, " ".join(filler(i, 20 + i % 7 * 100) + [["vileword", "fineword"][i % 3 > 0]]), None, 0) for i in range(300)]
+    odd = " ".join(w for pair in zip(filler(500, 40), ["oddword"] * 40) for w in pair)
+    rows += [(i, odd, None, 0) for i in range(300, 306)]  # one text and its copies
+    rows += [(400, " ".join(filler(600, 900) + ["oddword"]), None, 0), (401, " ".join(filler(601, 900) + ["vileword"]), None, 0)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(i, int(i % 3 == 0 or i >= 300)) for i in range(306)], "doc_id bigint, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels)).collect()}
+    assert scores[400] < 0.3 <= scores[401]
+
+
 def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     permute = Permutation(b"key")
     assert sorted(permute(i, 97, "x") for i in range(97)) == list(range(97))
