@@ -2,7 +2,7 @@
 
 A word's likelihood in a class rests on its continuation count there: the
 number of different words it follows. What a class gives up by discounting goes
-to all words by the number of labelled texts that hold them, which keeps
+to all words by the number of texts that hold them, labelled or not, which keeps
 rare words from deciding. A text copied a thousand times counts once.
 
 A text is as toxic as its most toxic word. The more words a text has, the more of
@@ -29,7 +29,7 @@ WORD_BITS = 40
 DISCOUNT = 0.75
 #: A word of this many toxic texts has half of its evidence; a word of one text has none.
 HALF_SUPPORT = 2
-#: Labelled documents the models learn from, at most.
+#: Labelled documents that decide how evidence becomes a probability, at most. All are counted.
 SAMPLE_ROWS = 50_000
 #: Parts of the labelled texts that judge each other, to turn likelihoods into probabilities.
 FOLDS = 5
@@ -146,14 +146,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
                    id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Fit the two models to ``labels`` (``id_col, toxic``) and their documents.
 
-    At most ``sample_rows`` labelled documents are used, drawn by a hash of the id.
-    Each is scored with the counts of the other folds, and these scores decide how
-    evidence becomes a probability. Without documents of both classes every score
-    is the share of toxic ones.
+    All documents are counted. At most ``sample_rows`` labelled ones, drawn by a
+    hash of the id, are scored with the counts of the other folds, and these
+    scores decide how evidence becomes a probability. Without documents of both
+    classes every score is the share of toxic ones.
     """
-    sample = labelled_sample(docs, labels, "toxic", sample_rows, id_col, text_col)
-    known = sample.select(F.col("id").alias(id_col), F.col("text").alias(text_col))
-    counts = staged(_word_counts(known, labels, id_col, text_col), "word-counts")
+    counts = staged(_word_counts(docs, labels, id_col, text_col), "word-counts")
     classes = [f"{name}_{f}" for name in ("ordinary", "toxic") for f in range(FOLDS + 1)]
     totals = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["shared", *classes]],
                         *[F.count_if(F.col(c) > 0).alias(f"{c}_words") for c in classes]).first()
@@ -171,6 +169,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
         kept = (evidence > 0) & (support > 1)
         return ToxicityModel(column["word"][kept], evidence[kept].astype(np.float32))
 
+    sample = labelled_sample(docs, labels, "toxic", sample_rows, id_col, text_col)
     sample = sample.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold"))
     others = sample.sparkSession.sparkContext.broadcast([model(f) for f in range(FOLDS)])
 

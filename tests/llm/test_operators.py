@@ -94,6 +94,16 @@ def test_words_of_one_toxic_text_do_not_reject_clean_ones(spark):
     assert scores[400] < 0.3 <= scores[401]
 
 
+def test_every_labelled_document_teaches_toxic_words(spark):
+    common, rng = filler(0, 200), random.Random(5)
+    rows = [(i, " ".join(rng.sample(common, 40) + [f"{'vile' if i % 3 == 0 else 'fine'}{i // 3 % 10}"]), None, 0) for i in range(360)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id bigint, toxic int")
+    model = toxicity.train_toxicity(docs, labels, sample_rows=40)
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
+    assert all((scores[i] >= 0.3) == (i % 3 == 0) for i in range(300, 360))
+
+
 def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     permute = Permutation(b"key")
     assert sorted(permute(i, 97, "x") for i in range(97)) == list(range(97))
