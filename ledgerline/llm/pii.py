@@ -12,6 +12,7 @@ import datetime as dt
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from math import isqrt
 
 import pyarrow as pa
@@ -80,13 +81,44 @@ def _put(text: str, digits: str) -> str:
 
 def _card(p: Permutation, m: re.Match, back: bool) -> str | None:
     digits = re.sub(r"\D", "", m[0])
-    if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1] or not digits.strip("0"):
-        return None
-    # The first digit names the kind of card and stays.
-    body = digits[0] + _symbols(p, digits[1:-1], f"card{digits[0]}", back)
+    # The first digit names the kind of card and stays; with 2, the first four do.
+    kind = digits[:4 if digits[0] == "2" else 1]
+    body = kind + _symbols(p, digits[len(kind):-1], f"card{kind}", back)
     return _put(m[0], body + luhn_digit(body))
 
 
+class _Cards:
+    """Finds card numbers in runs of digits, also next to a date, a security code or another card."""
+
+    run, group, whole = re.compile(r"(?<![\d-])\d(?:[ -]?\d){12,}+", re.A), re.compile(r"\d+", re.A), re.compile(r"[\d -]+", re.A)
+    #: Digits of a card among other digits, likeliest first.
+    sizes = (16, 15, 14, 13, 19, 18, 17)
+
+    @staticmethod
+    def valid(digits: str) -> bool:
+        return 13 <= len(digits) <= 19 and luhn_digit(digits[:-1]) == digits[-1] and bool(digits.strip("0"))
+
+    def finditer(self, text: str) -> Iterator[re.Match]:
+        for run in self.run.finditer(text):
+            groups = list(self.group.finditer(text, run.start(), run.end()))
+            digits = "".join(g[0] for g in groups)
+            ends = list(accumulate(len(g[0]) for g in groups))
+            at, taken = {n: i for i, n in enumerate(ends)}, [False] * len(groups)
+            for size in self.sizes:
+                for i, end in enumerate(ends):
+                    start = end - len(groups[i][0])
+                    last = at.get(start + size)
+                    # Columns of small numbers and of years are no cards, though a tenth of them pass the check.
+                    if (last is None or any(taken[i:last + 1]) or any(len(g[0]) < 4 for g in groups[i:last + 1])
+                            or not ("3" <= digits[start] <= "6" or "2221" <= digits[start:start + 4] <= "2720")):
+                        continue
+                    if self.valid(digits[start:start + size]):
+                        taken[i:last + 1] = [True] * (last + 1 - i)
+                        yield self.whole.match(text, groups[i].start(), groups[last].end())
+            if not any(taken) and self.valid(digits):
+                yield self.whole.match(text, run.start(), run.end())
+
+
 def _phone(p: Permutation, m: re.Match, back: bool) -> str | None:
     country, rest = m["country"] or "", m[0][len(m["country"] or ""):]
     digits = re.sub(r"\D", "", rest)
@@ -148,7 +180,7 @@ def _secret(p: Permutation, m: re.Match, back: bool) -> str:
 
 
 #: What is looked for, in order. A find that doesn't validate is left for the later ones.
-KINDS: dict[str, tuple[re.Pattern, Callable]] = {
+KINDS: dict[str, tuple[re.Pattern | _Cards, Callable]] = {
     "email": (re.compile(r"(?<![\w.+%-])(?P<local>[\w.+%-]{1,64})@(?P<host>[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", re.A), _email),
     "secret": (re.compile(
         r"(?P<name>\bAKIA)(?P<value>[0-9A-Z]{16})\b"
@@ -160,7 +192,7 @@ KINDS: dict[str, tuple[re.Pattern, Callable]] = {
         r"(?<![\d-])(?P<year>\d{4})-(?P<month>\d\d)-(?P<day1>\d\d)(?![\d-])"
         r"|(?<![\d/.])(?P<day>\d\d)(?P<sep2>[/.])(?P<month2>\d\d)(?P=sep2)(?P<year2>\d{4})(?![\d/])", re.A), _date),
     "ssn": (re.compile(r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", re.A), _ssn),
-    "card": (re.compile(r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])", re.A), _card),
+    "card": (_Cards(), _card),
     "phone": (re.compile(
         r"(?<![\d+])(?P<country>\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
         r"|(?<![\d+])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)", re.A), _phone),

@@ -120,6 +120,17 @@ def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     assert rows[1].text == rows[4].text == new and rows[2].text is None and rows[3].text == "" and len(rows[1]["size"]) == 6
 
 
+@pytest.mark.parametrize("text", [
+    "4111 1111 1111 1111 12/27", "4111111111111111 123", "2 4111 1111 1111 1111", "4111-1111-1111-1111 12 27 123"])
+def test_cards_are_found_among_other_digits(text):
+    card = "4111-1111-1111-1111" if "-" in text else "4111111111111111" if "4111111" in text else "4111 1111 1111 1111"
+    new, found = Pseudonymizer(b"key")(text)
+    start = text.index(card)
+    assert found == [("card", start, start + len(card))] and card not in new
+    assert new[:start] == text[:start] and new[start + len(card):] == text[start + len(card):]
+    assert Pseudonymizer(b"key")(new, back=True)[0] == text
+
+
 @pytest.mark.parametrize("width,percent", [(4, 85), (5, 80)])
 def test_jaccard_groups_match_all_pairs(spark, width, percent):
     rng, texts = random.Random(3), []
