@@ -21,6 +21,12 @@ from pyspark.sql import types as T
 
 ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Secrets may hold any symbols. Quotes and the marks that end a clause stay, as they may not belong to the secret.
+SECRET_SYMBOLS = (DIGITS, LOWER, UPPER, "!#$%&*+-/=?@^_~", *(
+    "".join(c for c in map(chr, range(a, b)) if c.isalpha())
+    for a, b in ((0xC0, 0xDF), (0xDF, 0x100), (0x391, 0x3AA), (0x3B1, 0x3CA), (0x410, 0x430), (0x430, 0x450), (0x4E00, 0xA000))))
+#: Characters of a secret that are permuted together.
+SECRET_BLOCK = 64
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # 1900-01-01 to 2099-12-31
 
 
@@ -59,9 +65,9 @@ def luhn_digit(digits: str) -> str:
     return str(-sum(d - 9 if d > 9 else d for d in doubled) % 10)
 
 
-def _symbols(p: Permutation, text: str, kind: str, back: bool) -> str:
-    """Digits go to digits, letters to letters of their case; all else stays."""
-    alphabets = [next((a for a in (DIGITS, LOWER, UPPER) if c in a), c) for c in text]
+def _symbols(p: Permutation, text: str, kind: str, back: bool, known: tuple[str, ...] = (DIGITS, LOWER, UPPER)) -> str:
+    """Digits go to digits, letters to letters of their case, others within their ``known`` alphabet; all else stays."""
+    alphabets = [next((a for a in known if c in a), c) for c in text]
     value, size = 0, 1
     for c, a in zip(text, alphabets):
         value, size = value * len(a) + a.index(c), size * len(a)
@@ -176,16 +182,21 @@ def _email(p: Permutation, m: re.Match, back: bool) -> str:
 
 
 def _secret(p: Permutation, m: re.Match, back: bool) -> str:
-    return m["name"] + _symbols(p, m["value"], "secret", back)
+    value = next(m[k] for k in ("value", "quoted", "bare") if m[k] is not None)
+    blocks = [_symbols(p, value[i:i + SECRET_BLOCK], f"secret{i or ''}", back, SECRET_SYMBOLS)
+              for i in range(0, len(value), SECRET_BLOCK)]
+    return m[0][:len(m[0]) - len(value)] + "".join(blocks)
 
 
 #: What is looked for, in order. A find that doesn't validate is left for the later ones.
 KINDS: dict[str, tuple[re.Pattern | _Cards, Callable]] = {
-    "email": (re.compile(r"(?<![\w.+%-])(?P<local>[\w.+%-]{1,64})@(?P<host>[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", re.A), _email),
+    # A value runs to its closing quote, or else to white space.
     "secret": (re.compile(
-        r"(?P<name>\bAKIA)(?P<value>[0-9A-Z]{16})\b"
-        r"|(?P<name2>\b(?:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?)(?P<value2>[\w+/-]{8,200})",
-        re.A | re.I), lambda p, m, back: _secret(p, _Named(m), back)),
+        r"\bAKIA(?P<value>[0-9A-Z]{16})\b"
+        r"|\b(?:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}"
+        r"(?:(?P<quote>[\"'])(?P<quoted>(?:(?!(?P=quote))[^\n])+)(?=(?P=quote))|[\"']?(?P<bare>\S*[^\s.,;:)\]}>\"']))",
+        re.A | re.I), _secret),
+    "email": (re.compile(r"(?<![\w.+%-])(?P<local>[\w.+%-]{1,64})@(?P<host>[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", re.A), _email),
     "iban": (re.compile(r"\b[A-Z]{2}\d{2}[0-9A-Z]{11,30}\b", re.A), _iban),
     "ip": (re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", re.A), _ip),
     "date": (re.compile(
@@ -199,16 +210,6 @@ KINDS: dict[str, tuple[re.Pattern | _Cards, Callable]] = {
 }
 
 
-class _Named:
-    """A match of a pattern whose alternatives each have a ``name`` and a ``value``."""
-
-    def __init__(self, m: re.Match):
-        self.m = m
-
-    def __getitem__(self, k: str) -> str:
-        return self.m[k] if self.m[k] is not None else self.m[k + "2"]
-
-
 _SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                       T.StructField("end", T.IntegerType())])
 _ANY = re.compile(r"[0-9@=:]")

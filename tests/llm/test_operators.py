@@ -131,6 +131,18 @@ def test_cards_are_found_among_other_digits(text):
     assert Pseudonymizer(b"key")(new, back=True)[0] == text
 
 
+@pytest.mark.parametrize("before,secret,after", [
+    ("password: ", "hunter2", " is made up"), ("password=", "Tr0ub4dor&3xyz", ""), ("token=", "eyJh.eyJzdWIi.c2ln-_9", "\n"),
+    ('secret = "', "two words; é1", '", next'), ("api_key='", "a1B2" * 65, "'"), ("token: ", "Zz9" * 20_000, " end")])
+def test_secrets_are_replaced_to_their_end(before, secret, after):
+    text = before + secret + after  # invented for this test
+    new, found = Pseudonymizer(b"key")(text)
+    assert found == [("secret", found[0][1], len(before + secret))] and len(new) == len(text)
+    inside = new[len(before):len(before + secret)]
+    assert new.startswith(before) and new.endswith(after) and secret[-4:] != inside[-4:] and secret[:4] != inside[:4]
+    assert Pseudonymizer(b"key")(new, back=True)[0] == text
+
+
 @pytest.mark.parametrize("width,percent", [(4, 85), (5, 80)])
 def test_jaccard_groups_match_all_pairs(spark, width, percent):
     rng, texts = random.Random(3), []
