@@ -29,6 +29,14 @@ NEAR_COPY_WORDS, NEAR_COPY_PERCENT = 5, 80
 SOURCE_WEIGHTS = [1, 2, 3]
 
 
+def _recounted(docs: DataFrame) -> DataFrame:
+    """The documents with ``n_chars``, if they have it, in line with their texts."""
+    if "n_chars" not in docs.columns:
+        return docs
+    kind = docs.schema["n_chars"].dataType
+    return docs.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text").cast(kind)))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject toxic documents, as ``labels.toxic`` marks them."""
     ship_library(spark)
@@ -52,16 +60,12 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms, and bring ``n_chars`` in line."""
     ship_library(spark)
-    changed = pseudonymize(docs, pseudonym_key())
-    if "n_chars" not in docs.columns:
-        return changed
-    kind = docs.schema["n_chars"].dataType
-    return changed.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text").cast(kind)))
+    return _recounted(pseudonymize(docs, pseudonym_key()))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take each source's share of the mix, and say how many words of each document that is."""
-    return take_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS))
+    """The mix of the sources: each piece of a document as often as the mix takes it, with its place."""
+    return _recounted(take_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)))
 
 
 STAGES = [

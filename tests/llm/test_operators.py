@@ -199,6 +199,25 @@ def test_mix_meets_every_target(spark):
     assert mixing.words_taken(mixing.mix_sources(docs.limit(0), weights)).count() == 0
 
 
+def test_mixed_rows_hold_the_words_that_the_mix_takes(spark):
+    sizes = {"a": [40, 130, 3], "b": [700] * 3, None: [5, 0, 20]}
+    rows = [(i, "  " + " \n".join(f"w{i}.{k}" for k in range(n)) + " " if n else None, s, 0)
+            for i, (s, n) in enumerate((s, n) for s in sizes for n in sizes[s])]
+    docs = spark.createDataFrame(rows + rows[:1], DOCS)
+    got = mixing.take_mix(docs, mixing.cycled_weights(docs, [1, 2, 3]), block_words=50).collect()
+    texts = {i: t for i, t, _, _ in rows}
+    for source in sizes:
+        own = [r for r in got if r.source == source]
+        assert abs(sum(len(r.text.split()) for r in own) - own[0].target) <= 1
+    for r in got:
+        assert r.text.split() == texts[r.doc_id].split()[r.first_word:r.first_word + r.words] and r.place is not None
+    for i in {r.doc_id for r in got}:
+        own = [r for r in got if r.doc_id == i]
+        assert sum(r.words for r in own) == own[0].taken
+    small = sorted((r for r in got if r.doc_id == 0), key=lambda r: (r.place, r.first_word))
+    assert "".join(r.text for r in small) == texts[0] * 3  # a small source is repeated
+
+
 def test_archive_gives_back_every_page(spark):
     long = "<p>é" * 50
     rows = [(3, "http://b.org/x y", long), (1, "http://a.b.org/", long), (2, None, "short"), (4, "http://b.org/", "short"), (5, "x", None)]
