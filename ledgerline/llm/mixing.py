@@ -8,13 +8,8 @@ place takes its n-th block.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.llm.staging import staged
 
@@ -23,9 +18,6 @@ GOLDEN_RATIO = 0.6180339887498949
 BLOCK_WORDS = 1024
 #: Documents or places ordered in one task, about.
 ORDERED_ROWS = 50_000
-#: Pieces of a text that are cut out together.
-PIECES_AT_ONCE = 1000
-_WORD = re.compile(r"[^ \t-\r]+")
 
 
 def word_count(text: Column) -> Column:
@@ -168,6 +160,10 @@ def words_taken(mix: DataFrame) -> DataFrame:
     return mix.groupBy("row").agg(*[F.first(c).alias(c) for c in same], F.sum("words").alias("taken")).drop("row")
 
 
+def _quoted(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def take_mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              source_col: str = "source", block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix itself: a row for each piece of a document that it takes, as often as it takes it.
@@ -181,26 +177,20 @@ def take_mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_c
     facts, piece = ["size", "source_size", "target"], ["place", "first_word", "words"]
     docs = docs.drop(*facts, "taken", *piece).dropDuplicates([id_col, text_col])
     mix = mix_sources(docs, weights, block_words=block_words, id_col=id_col, text_col=text_col, source_col=source_col)
-    pieces = mix.filter("words > 0").groupBy("text_key").agg(
+    taken = mix.filter("words > 0").groupBy("text_key").agg(
         *[F.first(c).alias(c) for c in facts], F.sum("words").alias("taken"), F.collect_list(F.struct(*piece)).alias("pieces"))
-    rows = docs.withColumn("text_key", F.xxhash64(id_col, text_col)).join(pieces, "text_key")
-    rows = rows.select(*docs.columns, *facts, "taken", "pieces")
-    at = docs.columns.index(text_col)
-    schema = T.StructType([*rows.schema.fields[:-1], *rows.schema["pieces"].dataType.elementType.fields])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                text, taken = batch.column(at)[i].as_py(), batch.column(len(batch.columns) - 1)[i].as_py()
-                # The white space after a word goes with it, so that the pieces of a pass add up to the text.
-                starts = [*(m.start() for m in _WORD.finditer(text)), len(text)]
-                starts[0] = 0
-                for first in range(0, len(taken), PIECES_AT_ONCE):
-                    some = taken[first:first + PIECES_AT_ONCE]
-                    columns = [c.take(pa.array([i] * len(some))) for k, c in enumerate(batch.columns[:-1]) if k != at]
-                    texts = [text[starts[p["first_word"]]:starts[p["first_word"] + p["words"]]] for p in some]
-                    columns.insert(at, pa.array(texts, batch.schema.field(at).type))
-                    columns += [pa.array([p[c] for p in some], kind) for c, kind in zip(piece, (pa.float64(), pa.int64(), pa.int64()))]
-                    yield pa.RecordBatch.from_arrays(columns, schema.names)
-
-    return rows.mapInArrow(cut, schema)
+    # The documents travel as one column, so that no name of theirs can meet one of the mix.
+    rows = docs.select(F.xxhash64(id_col, text_col).alias("text_key"), F.struct(*map(_quoted, docs.columns)).alias("doc")).join(taken, "text_key")
+    text = F.col("doc")[text_col]
+    # The white space after a word goes with it, so that the pieces of a pass add up to the text.
+    words = F.regexp_extract_all(text, F.lit(r"(?:^[ \t-\r]+)?[^ \t-\r]+[ \t-\r]*"), F.lit(0))
+
+    def cut(words: Column) -> Column:
+        part = lambda p: F.array_join(F.slice(words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")), "")
+        return F.transform("pieces", lambda p: F.struct(*[p[c].alias(c) for c in piece], part(p).alias("text")))
+
+    # The text is split once, as the only element of an array, and not again for each piece.
+    pieces = F.flatten(F.transform(F.array(words), cut))
+    rows = rows.select("doc", *facts, "taken", F.explode(pieces).alias("piece"))
+    kept = [(F.col("piece.text") if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns]
+    return rows.select(*kept, *facts, "taken", *[F.col("piece")[c].alias(c) for c in piece])

@@ -203,8 +203,9 @@ def test_mixed_rows_hold_the_words_that_the_mix_takes(spark):
     sizes = {"a": [40, 130, 3], "b": [700] * 3, None: [5, 0, 20]}
     rows = [(i, "  " + " \n".join(f"w{i}.{k}" for k in range(n)) + " " if n else None, s, 0)
             for i, (s, n) in enumerate((s, n) for s in sizes for n in sizes[s])]
-    docs = spark.createDataFrame(rows + rows[:1], DOCS)
+    docs = spark.createDataFrame(rows + rows[:1], DOCS).selectExpr("*", "doc_id AS pieces", "doc_id AS text_key", "doc_id AS `a.b`")
     got = mixing.take_mix(docs, mixing.cycled_weights(docs, [1, 2, 3]), block_words=50).collect()
+    assert all(r.doc_id == r.pieces == r.text_key == r["a.b"] for r in got)
     texts = {i: t for i, t, _, _ in rows}
     for source in sizes:
         own = [r for r in got if r.source == source]
