@@ -124,7 +124,10 @@ def quarantine_rejected(classified: DataFrame, quarantine: ParquetTable) -> None
     rejected = classified.filter(F.col("status").isin(*QUARANTINE_REASONS)).select(
         *BATCH_COLUMNS, F.col("status").alias("reason")
     )
-    held = quarantine.read().select(*BATCH_COLUMNS, "reason")
+    quarantine.ensure()
+    weeks = [r["batch_id"] for r in rejected.select("batch_id").distinct().collect()]
+    held = quarantine.read().filter(F.col("batch_id").isin(weeks) | F.col("batch_id").isNull())
+    held = held.select(*BATCH_COLUMNS, "reason")
     quarantine.append(rejected.exceptAll(held), read_back=False)
 
 
