@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontaminate, jaccard_join, mixing, neighbours, quality, token_count, toxicity, url_filter, warc
+from ledgerline.llm import decontaminate, jaccard_join, mixing, neighbours, quality, secrets, token_count, toxicity, url_filter, warc
 from ledgerline.llm.labelled import held_out
 from ledgerline.llm.pii import pseudonymize
 from ledgerline.llm.shipping import ship_library
@@ -108,3 +108,15 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = warc.write_archive(pages)
     found = warc.read_captures(archive, warc.find_captures(archive, pages), with_payload=False)
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: how many of each known form, a digest of where those are, and all places."""
+    found = secrets.find_secrets(_tables(spark, tables_dir).read(spark, "documents"), found_col="found")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("found", lambda s: s["kind"] == kind.name)).cast("bigint").alias(f"n_{kind.name}") for kind in secrets.KINDS]
+    known = F.filter("found", lambda s: s["kind"].isin(*[kind.name for kind in secrets.KINDS]))
+    return found.select("doc_id", *counts, F.sha2(places(known), 256).alias("base_sha256"), places(F.col("found")).alias("spans"))
