@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import region_too_long
 from ledgerline.operators.clean import batch_of, clean_sales, conform_sales
-from ledgerline.operators.load import classify_weeks, insert_if_absent, quarantine_load, quarantine_rejected
+from ledgerline.operators.load import classify_weeks, held_keys, insert_if_absent, quarantine_load, quarantine_rejected
 from ledgerline.operators.snapshots import append_snapshot_incremental
-from ledgerline.operators.warehouse import publish
+from ledgerline.operators.warehouse import cluster_by_region, publish
 from ledgerline.schemas import (
     BATCH_COLUMNS,
     CLEAN_BATCH_SCHEMA,
@@ -33,7 +33,7 @@ from ledgerline.schemas import (
     SUMMARY_SCHEMA,
 )
 from ledgerline.sources.generate import generated_batch
-from ledgerline.sources.tables import BucketedTable, LayeredTable, ParquetTable, TableSet
+from ledgerline.sources.tables import BucketedTable, CommittedTable, LayeredTable, ParquetTable, TableSet
 
 
 class Targets:
@@ -53,7 +53,7 @@ class Targets:
 
         def target(name, schema):
             if base is None:
-                return tables.table(spark, name, schema)
+                return CommittedTable(spark, tables.path(name), schema)
             return LayeredTable(spark, base.path(name), tables.path(name), schema)
 
         if fact_buckets and base is None:
@@ -267,6 +267,7 @@ def _snapshot_and_publish(targets: Targets, run_ts: dt.datetime, report: WeekRep
     t = _now()
     result = publish(targets.history, targets.warehouse, targets.staging("publish"), mode="new_only")
     report.published_rows = result.received_rows
+    targets.warehouse.merge_runs(cluster_by_region)
     state = "success" if result.complete else "failed"
     log.record("publish", t, state, None if result.complete else "rows sent and received differ")
 
@@ -304,23 +305,21 @@ def replay_weeks(batches: DataFrame, targets: Targets, weeks: list[int] | None =
         return []
     targets.ensure()
     rows = batches.filter(F.col("batch_id").isin(pending)).select(*BATCH_COLUMNS)
-    slots = {r[0]: r[1] for r in rows.groupBy("batch_id").agg(F.max("scheduled_at")).collect()}
-    seen = Observation(f"replay-raw-{uuid.uuid4().hex}")
-    observed = rows.observe(seen, *[F.count_if(F.col("batch_id") == b).alias(f"w{b}") for b in pending])
+    delivered = {r[0]: r for r in rows.groupBy("batch_id").agg(F.max("scheduled_at").alias("slot"), F.count("*").alias("rows")).collect()}
     staging = targets.staging("replay-classify")
     # Each week then reads only its own slice.
-    staging.overwrite(classify_weeks(observed, targets.fact.read()), partition_by=["batch_id", "status"])
+    held = held_keys(rows, targets.fact.read(), sum(r.rows for r in delivered.values()))
+    staging.overwrite(classify_weeks(rows, held), partition_by=["batch_id", "status"])
     staged = staging.read()
-    raw = seen.get
     counts = {(r[0], r[1]): r[2] for r in staged.groupBy("batch_id", "status").count().collect()}
 
     reports = []
     attempts = prior_attempts(targets, pending)
     for b in pending:
-        run_ts = slots[b]
+        run_ts = delivered[b].slot
         log = StageLog(targets, b, run_ts, attempts.get(b, {}))
         try:
-            report = WeekReport(b, raw_rows=raw[f"w{b}"])
+            report = WeekReport(b, raw_rows=delivered[b].rows)
             for stage in ("create", "generate", "clean"):
                 log.record(stage, _now(), "success")
             t = _now()

@@ -57,8 +57,9 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_rows(spark: SparkSession, tables_dir: str, week: int = DEFAULT_WEEK) -> DataFrame:
     """One week's winners whose sale_id the fact table lacks."""
-    winners = clean.batch_winners(clean.batch_of(_batches(spark, tables_dir), week))
-    return load.new_rows(winners.select(*SALE_COLUMNS), _fact(spark, tables_dir))
+    delivered = clean.batch_of(_batches(spark, tables_dir), week)
+    winners = clean.batch_winners(delivered).select(*SALE_COLUMNS)
+    return load.new_rows(winners, _fact(spark, tables_dir), delivered)
 
 
 def dedupe_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:

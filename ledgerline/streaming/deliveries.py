@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.columns import region_too_long, winner_order
 from ledgerline.operators.clean import batch_winners, keep_first
+from ledgerline.operators.load import new_rows
 from ledgerline.operators.warehouse import cluster_by_region, rows_to_publish
 from ledgerline.operators.aggregate import merge_partials, partials, summary_from_partials
 from ledgerline.schemas import (
@@ -103,11 +104,10 @@ class StreamingLoad:
 
         valid = winners.filter(~F.coalesce(region_too_long("region"), F.lit(False)))
         first_valid = keep_first(valid, ["sale_id"], [F.col("batch_id").asc()])
-        stored_before = self.fact.read().select("sale_id")
-        fresh = first_valid.join(stored_before, "sale_id", "left_anti")
+        fresh = new_rows(first_valid, self.fact.read(), delivered=rows)
         inserted = self.inserts.write(epoch, fresh.select(*SALE_COLUMNS, "batch_id"))
         # The fact append is idempotent: keys already stored are skipped.
-        missing = inserted.join(self.fact.read().select("sale_id"), "sale_id", "left_anti")
+        missing = new_rows(inserted, self.fact.read())
         self.fact.append(missing.select(*SALE_COLUMNS))
 
         if self.summary and not self.partials.committed(epoch):
@@ -145,8 +145,7 @@ class StreamingDedupe:
     def handle(self, batch: DataFrame, epoch: int) -> None:
         keyed = batch.select(*BATCH_COLUMNS).filter(F.col("sale_id").isNotNull())
         first = keep_first(keyed, ["sale_id"], winner_order(batch_first=True))
-        seen = self.sink.read(before=epoch).select("sale_id")
-        self.sink.write(epoch, first.join(seen, "sale_id", "left_anti"))
+        self.sink.write(epoch, new_rows(first, self.sink.read(before=epoch), delivered=keyed))
 
     def run(self, batches_path: str, checkpoint: str) -> None:
         _run_available(table_stream(self.spark, batches_path, BATCH_SCHEMA), self.handle, checkpoint)

@@ -48,6 +48,23 @@ def test_the_anti_join_reads_only_the_fact_key(spark, small_dir):
     assert "sale_id:bigint" in scans
 
 
+def test_a_load_shuffles_no_key_column_of_the_fact_table(spark, small_dir):
+    batch = batch_of(_read(spark, small_dir, "sale_batches"), 7).select("sale_id", "quantity")
+    fact = _read(spark, small_dir, "fact_sales")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sifted, shuffled = new_rows(batch, fact), new_rows(batch, fact, limit=0)
+        # Rows of the fact table are shuffled only after the semi-join with the delivered keys.
+        below_exchange = r"Exchange hashpartitioning\(sale_id[^\n]*\n[^\n]*{}"
+        assert re.search(below_exchange.format(r"(Project[^\n]*\n[^\n]*)?BroadcastHashJoin [^\n]*LeftSemi"), plan(sifted))
+        assert "BroadcastHashJoin" not in plan(shuffled)
+        rows = sorted(map(tuple, sifted.collect()), key=str)
+        assert rows and rows == sorted(map(tuple, shuffled.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_top_k_is_a_bounded_sort(spark, small_dir):
     p = plan(top_customers(_read(spark, small_dir, "fact_sales"), 100))
     assert "TakeOrderedAndProject" in p
