@@ -31,6 +31,7 @@ from ledgerline.schemas import (
 )
 from ledgerline.sources.tables import ParquetTable, TableSet, path_exists
 from ledgerline.streaming.epochs import EpochLog
+from ledgerline.streaming.weeks import WholeWeeks
 
 INSERT_SCHEMA = T.StructType(
     [f for f in BATCH_SCHEMA.fields if f.name in SALE_COLUMNS] + [T.StructField("batch_id", T.IntegerType())]
@@ -70,6 +71,12 @@ def _run_available(stream: DataFrame, handler, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
+def _run_weeks(stream: DataFrame, weeks: WholeWeeks, checkpoint: str, week_open: bool) -> None:
+    _run_available(stream, lambda batch, epoch: weeks.arrive(batch, epoch, week_open), checkpoint)
+    if not week_open:
+        weeks.close()
+
+
 class StreamingLoad:
     """Load deliveries as they arrive, with quarantine, into a fact table.
 
@@ -88,6 +95,7 @@ class StreamingLoad:
         self.quarantine = EpochLog(spark, work.path("stream_quarantine"), QUARANTINE_SCHEMA)
         self.partials = EpochLog(spark, work.path("summary_partials"), PARTIALS_SCHEMA)
         self.summary = summary
+        self.weeks = WholeWeeks(spark, work.path("open_week"), self.handle)
 
     def _base_partials(self) -> DataFrame:
         base = ParquetTable(self.spark, self.work.path("summary_partials_base"), PARTIALS_SCHEMA)
@@ -123,12 +131,13 @@ class StreamingLoad:
         state = self._partials_at(epochs[-1]) if epochs else self._base_partials()
         return summary_from_partials(state)
 
-    def run(self, batches_path: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
+    def run(self, batches_path: str, checkpoint: str, files_per_trigger: int | None = None, week_open: bool = False) -> None:
+        """Load what has arrived. With ``week_open``, the newest week waits for a later run, as more of it may come."""
         if self.summary:
             # The base is the fact table before the stream inserts anything.
             self._base_partials()
         stream = table_stream(self.spark, batches_path, BATCH_SCHEMA, files_per_trigger)
-        _run_available(stream, self.handle, checkpoint)
+        _run_weeks(stream, self.weeks, checkpoint, week_open)
 
 
 class StreamingDedupe:
@@ -141,14 +150,16 @@ class StreamingDedupe:
     def __init__(self, spark: SparkSession, work: TableSet):
         self.spark = spark
         self.sink = EpochLog(spark, work.path("deduped_deliveries"), BATCH_SCHEMA)
+        self.weeks = WholeWeeks(spark, work.path("open_week_dedupe"), self.handle)
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
         keyed = batch.select(*BATCH_COLUMNS).filter(F.col("sale_id").isNotNull())
         first = keep_first(keyed, ["sale_id"], winner_order(batch_first=True))
         self.sink.write(epoch, new_rows(first, self.sink.read(before=epoch), delivered=keyed))
 
-    def run(self, batches_path: str, checkpoint: str) -> None:
-        _run_available(table_stream(self.spark, batches_path, BATCH_SCHEMA), self.handle, checkpoint)
+    def run(self, batches_path: str, checkpoint: str, week_open: bool = False) -> None:
+        """Forward what has arrived; ``week_open`` as for the load."""
+        _run_weeks(table_stream(self.spark, batches_path, BATCH_SCHEMA), self.weeks, checkpoint, week_open)
 
     def result(self) -> DataFrame:
         return self.sink.read()

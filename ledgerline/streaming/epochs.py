@@ -51,6 +51,10 @@ class EpochLog:
                     out.append(epoch)
         return sorted(out)
 
+    def read_one(self, epoch: int) -> DataFrame:
+        """The rows of one committed epoch."""
+        return self.spark.read.schema(self.schema).parquet(self.folder(epoch))
+
     def read(self, before: int | None = None) -> DataFrame:
         """All committed epochs' rows (only those before ``before``, if given)."""
         folders = [self.folder(e) for e in self.epochs() if before is None or e < before]

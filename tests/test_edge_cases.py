@@ -174,7 +174,7 @@ def test_quarantine_load_rejects_null_keys_and_long_regions(spark, work_dir):
 
 
 def test_jdbc_append_of_more_than_one_batch(spark):
-    table = JdbcTable(spark, private_database_url(), "sales", SALE_SCHEMA, {"driver": DERBY_DRIVER})
+    table = JdbcTable(spark, private_database_url(spark), "sales", SALE_SCHEMA, {"driver": DERBY_DRIVER})
     assert table.ensure() is False
     rows = spark.range(50_001).select(
         F.col("id").alias("sale_id"), F.lit(1).alias("customer_id"), F.lit(1).alias("product_id"),

@@ -100,3 +100,23 @@ def test_the_load_stream_resumes_when_later_weeks_arrive(spark, small_dir, work_
     whole.run(TableSet(small_dir).path("sale_batches"), whole_ws.path("_checkpoint"))
     assert multiset(job.inserts.read().collect()) == multiset(whole.inserts.read().collect())
     assert multiset(job.current_summary().collect()) == multiset(whole.current_summary().collect())
+
+
+def test_a_week_in_two_arrivals_is_judged_as_one(spark, small_dir, work_dir):
+    two, last = (TableSet(small_dir).read(spark, "sale_batches").select(*BATCH_COLUMNS).filter(f"batch_id = {week}") for week in (7, 8))
+    results = []
+    for name in ("parts", "whole"):
+        ws, deliveries = TableSet(os.path.join(work_dir, name)), os.path.join(work_dir, f"{name}_deliveries")
+        copy_tables(spark, TableSet(small_dir), ws, ["fact_sales"])
+        load = StreamingLoad(spark, ws, ws.table(spark, "fact_sales", SALE_SCHEMA), summary=True)
+        dedupe = StreamingDedupe(spark, ws)
+        arrivals = [two.unionAll(last)]
+        if name == "parts":
+            arrivals = [two.filter("sale_amount < 300"), two.filter("not coalesce(sale_amount < 300, false)").unionAll(last.limit(50)),
+                        last.exceptAll(last.limit(50))]
+        for n, rows in enumerate(arrivals, 1):
+            rows.coalesce(1).write.mode("append").parquet(deliveries)
+            load.run(deliveries, ws.path("_checkpoint"), week_open=n < len(arrivals))
+            dedupe.run(deliveries, ws.path("_checkpoint_dedupe"), week_open=n < len(arrivals))
+        results.append([multiset(df.collect()) for df in (load.inserts.read(), load.quarantine.read(), load.current_summary(), dedupe.result())])
+    assert results[0] == results[1] and all(results[0])
