@@ -7,6 +7,7 @@ DataFrame.
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,12 @@ def _tables(spark: SparkSession, tables_dir: str) -> TableSet:
 
 
 def pseudonym_key() -> bytes:
-    """The key of the pseudonyms: ``PSEUDONYM_KEY``, or one that only suits trials."""
-    return os.environ.get("PSEUDONYM_KEY", "for trials only").encode()[:64]
+    """The key of the pseudonyms: ``PSEUDONYM_KEY``, or with a warning one that only suits trials."""
+    key = os.environ.get("PSEUDONYM_KEY")
+    if not key:
+        warnings.warn("PSEUDONYM_KEY is not set. The key used instead is public, so anyone can undo these pseudonyms: for trials only.", stacklevel=2)
+        key = "for trials only"
+    return key.encode()[:64]
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

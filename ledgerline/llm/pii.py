@@ -3,14 +3,17 @@
 Each validated number, date, address or secret is replaced by another of the
 same format, through a keyed permutation of all values of that format. Equal
 values get equal pseudonyms in every document, different values different
-ones, and whoever holds the key can turn them back.
+ones, and whoever holds the key can turn them back. Only dates written month
+first have pseudonyms of their own, and IPv6 addresses come out in their short form.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import ipaddress
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 from math import isqrt
@@ -25,9 +28,13 @@ DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKL
 SECRET_SYMBOLS = (DIGITS, LOWER, UPPER, "!#$%&*+-/=?@^_~", *(
     "".join(c for c in map(chr, range(a, b)) if c.isalpha())
     for a, b in ((0xC0, 0xDF), (0xDF, 0x100), (0x391, 0x3AA), (0x3B1, 0x3CA), (0x410, 0x430), (0x430, 0x450), (0x4E00, 0xA000))))
+#: Letters and digits of addresses.
+EMAIL_SYMBOLS = (DIGITS, LOWER, UPPER, *SECRET_SYMBOLS[4:6])
 #: Characters of a secret that are permuted together.
 SECRET_BLOCK = 64
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # 1900-01-01 to 2099-12-31
+#: The days after the 12th of their month, which month-first dates can't be mistaken for other ones.
+LATE_DAYS = [n for n in range(DAYS) if dt.date.fromordinal(FIRST_DAY + n).day > 12]
 
 
 class Permutation:
@@ -130,7 +137,15 @@ def _phone(p: Permutation, m: re.Match, back: bool) -> str | None:
     digits = re.sub(r"\D", "", rest)
     if not 7 <= len(digits) <= 14:
         return None
-    return country + _put(rest, _symbols(p, digits, "phone", back))
+
+    def american(number: str) -> bool:
+        return len(number) == 10 and number[0] > "1" and number[3] > "1"
+
+    # Numbers that are found without a country code or marks stay so, whatever the format they are in.
+    new = _symbols(p, digits, "phone", back)
+    while american(new) != american(digits):
+        new = _symbols(p, new, "phone", back)
+    return country + _put(rest, new)
 
 
 def _ip(p: Permutation, m: re.Match, back: bool) -> str | None:
@@ -141,6 +156,16 @@ def _ip(p: Permutation, m: re.Match, back: bool) -> str | None:
     return ".".join(map(str, value.to_bytes(4, "big")))
 
 
+def _ip6(p: Permutation, m: re.Match, back: bool) -> str | None:
+    try:
+        address = ipaddress.IPv6Address(m[0])
+    except ValueError:
+        return None
+    if max(map(len, m[0].split(":"))) < 3:  # as in a::b
+        return None
+    return str(ipaddress.IPv6Address(p(int(address), 1 << 128, "ip6", back)))
+
+
 def _ssn(p: Permutation, m: re.Match, back: bool) -> str | None:
     area, group, serial = map(int, m[0].split("-"))
     valid = [a for a in range(1, 900) if a != 666]
@@ -152,33 +177,57 @@ def _ssn(p: Permutation, m: re.Match, back: bool) -> str | None:
     return f"{valid[area]:03}-{group + 1:02}-{serial + 1:04}"
 
 
-def _iban(p: Permutation, m: re.Match, back: bool) -> str | None:
-    def check(country: str, body: str) -> int:
-        return 98 - int("".join(str(int(c, 36)) for c in body + country + "00")) % 97
+def _iban_check(country: str, body: str) -> int:
+    """The check digits of a bank account number."""
+    return 98 - int("".join(str(int(c, 36)) for c in body + country + "00")) % 97
 
-    country, body = m[0][:2], m[0][4:]
-    if check(country, body) != int(m[0][2:4]):
-        return None
-    body = _symbols(p, body, "iban" + country, back)
-    return f"{country}{check(country, body):02}{body}"
+
+class _Ibans:
+    """Finds bank account numbers, also in groups of four with other words behind."""
+
+    run, whole = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b", re.A), re.compile("[0-9A-Z ]+")
+
+    def finditer(self, text: str) -> Iterator[re.Match]:
+        at = 0
+        while m := self.run.search(text, at):
+            at = m.end() if " " not in m[0] else m.start() + 4
+            for end in [m.end(), *(m.start() + i for i in reversed(range(len(m[0]))) if m[0][i] == " ")]:
+                digits = text[m.start():end].replace(" ", "")
+                if len(digits) >= 15 and _iban_check(digits[:2], digits[4:]) == int(digits[2:4]):
+                    yield self.whole.match(text, m.start(), end)
+                    at = end
+                    break
+
+
+def _iban(p: Permutation, m: re.Match, back: bool) -> str:
+    digits = m[0].replace(" ", "")
+    country, body = digits[:2], _symbols(p, digits[4:], "iban" + digits[:2], back)
+    new = iter(f"{country}{_iban_check(country, body):02}{body}")
+    return "".join(c if c == " " else next(new) for c in m[0])
 
 
 def _date(p: Permutation, m: re.Match, back: bool) -> str | None:
     day_first = m["day"] is not None
     year, month, day = (m["year2"], m["month2"], m["day"]) if day_first else (m["year"], m["month"], m["day1"])
+    month_first = day_first and m["sep2"] == "/" and month > "12"
+    if month_first:
+        month, day = day, month
     try:
         n = dt.date(int(year), int(month), int(day)).toordinal() - FIRST_DAY
     except ValueError:
         return None
     if not 0 <= n < DAYS:
         return None
+    if month_first:
+        late = LATE_DAYS[p(bisect_left(LATE_DAYS, n), len(LATE_DAYS), "late", back)]
+        return dt.date.fromordinal(late + FIRST_DAY).strftime("%m/%d/%Y")
     new = dt.date.fromordinal(p(n, DAYS, "date", back) + FIRST_DAY)
     sep = m["sep2"] if day_first else "-"
     return new.strftime(f"%d{sep}%m{sep}%Y") if day_first else new.isoformat()
 
 
 def _email(p: Permutation, m: re.Match, back: bool) -> str:
-    return _symbols(p, m["local"], "email" + m["host"].lower(), back) + "@" + m["host"]
+    return _symbols(p, m["local"], "email" + m["host"].lower(), back, EMAIL_SYMBOLS) + "@" + m["host"]
 
 
 def _secret(p: Permutation, m: re.Match, back: bool) -> str:
@@ -189,24 +238,26 @@ def _secret(p: Permutation, m: re.Match, back: bool) -> str:
 
 
 #: What is looked for, in order. A find that doesn't validate is left for the later ones.
-KINDS: dict[str, tuple[re.Pattern | _Cards, Callable]] = {
+KINDS: dict[str, tuple[re.Pattern | _Cards | _Ibans, Callable]] = {
     # A value runs to its closing quote, or else to white space.
     "secret": (re.compile(
         r"\bAKIA(?P<value>[0-9A-Z]{16})\b"
         r"|\b(?:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}"
         r"(?:(?P<quote>[\"'])(?P<quoted>(?:(?!(?P=quote))[^\n])+)(?=(?P=quote))|[\"']?(?P<bare>\S*[^\s.,;:)\]}>\"']))",
         re.A | re.I), _secret),
-    "email": (re.compile(r"(?<![\w.+%-])(?P<local>[\w.+%-]{1,64})@(?P<host>[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", re.A), _email),
-    "iban": (re.compile(r"\b[A-Z]{2}\d{2}[0-9A-Z]{11,30}\b", re.A), _iban),
+    "email": (re.compile(r"(?<![\wÀ-ÖØ-öø-ÿ.+%-])(?P<local>[\wÀ-ÖØ-öø-ÿ.+%-]{1,64})@(?P<host>[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", re.A), _email),
+    "iban": (_Ibans(), _iban),
     "ip": (re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", re.A), _ip),
+    "ip6": (re.compile(r"(?<![\w:.])[0-9a-f]{1,4}:[0-9a-f:]{2,34}[0-9a-f](?![\w:])", re.A | re.I), _ip6),
     "date": (re.compile(
         r"(?<![\d-])(?P<year>\d{4})-(?P<month>\d\d)-(?P<day1>\d\d)(?![\d-])"
         r"|(?<![\d/.])(?P<day>\d\d)(?P<sep2>[/.])(?P<month2>\d\d)(?P=sep2)(?P<year2>\d{4})(?![\d/])", re.A), _date),
     "ssn": (re.compile(r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", re.A), _ssn),
     "card": (_Cards(), _card),
     "phone": (re.compile(
-        r"(?<![\d+])(?P<country>\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
-        r"|(?<![\d+])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)", re.A), _phone),
+        r"(?<![\d+])(?P<country>\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+        r"|(?<![\d+])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
+        r"|(?<![\d+])(?<!\d )[2-9]\d\d [2-9]\d\d \d{4}(?! ?\d)", re.A), _phone),
 }
 
 
@@ -229,17 +280,21 @@ class Pseudonymizer:
         for kind, (pattern, replace) in KINDS.items():
             if kind == "email" and "@" not in text:
                 continue
+            own = []
             for m in pattern.finditer(text):
-                if any(m.start() < e and s < m.end() for s, e, _, _ in found):
+                # Finds don't overlap, so the last one that starts before this one's end tells.
+                before = bisect_left(found, (m.end(),)) - 1
+                if before >= 0 and found[before][1] > m.start():
                     continue
                 new = replace(self.permute, m, back)
                 if new is not None:
-                    found.append((m.start(), m.end(), kind, new))
+                    own.append((m.start(), m.end(), kind, new))
+            found = sorted(found + own) if own else found
         out, kept = [], 0
-        for start, end, _, new in sorted(found):
+        for start, end, _, new in found:
             out += [text[kept:start], new]
             kept = end
-        return "".join(out) + text[kept:], [(kind, s, e) for s, e, kind, _ in sorted(found)]
+        return "".join(out) + text[kept:], [(kind, s, e) for s, e, kind, _ in found]
 
 
 def pseudonymize(docs: DataFrame, key: bytes, text_col: str = "text", found_col: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -120,6 +121,37 @@ def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     assert rows[1].text == rows[4].text == new and rows[2].text is None and rows[3].text == "" and len(rows[1]["size"]) == 6
 
 
+@pytest.mark.parametrize("before, value, after", [
+    ("born ", "12/31/1980", " in"), ("born ", "31/12/1980", "."), ("call ", "988 555 2485", " now"), ("at ", "2001:db8::1", "."),
+    ("pay ", "GB82 WEST 1234 5698 7654 32", " AND MORE"), ("pay ", "GB82WEST12345698765432", ""), ("to ", "émile.b@example.com", ", "),
+])
+def test_common_formats_are_replaced(before, value, after):
+    new, found = Pseudonymizer(b"key")(before + value + after)
+    assert [(a, b) for _, a, b in found] == [(len(before), len(before + value))]
+    assert new.startswith(before) and new.endswith(after) and value not in new and not new[len(before):].startswith("é")
+    assert Pseudonymizer(b"key")(new, back=True)[0] == before + value + after
+
+
+def test_a_phone_number_has_one_pseudonym_in_every_format():
+    forms = ["+19885552485", "+1 988 555 2485", "(988) 555-2485", "988-555-2485", "988 555 2485"]
+    digits = {"".join(c for c in Pseudonymizer(b"key")(f)[0] if c.isdigit())[-10:] for f in forms}
+    assert len(digits) == 1 and digits != {"9885552485"}
+
+
+def test_words_and_times_are_no_personal_data():
+    text = "std::vector a::b at 12:30:45, pages 100 200 3000, 13/13/2020, DE12 IS NO ACCOUNT NUMB ER"
+    assert Pseudonymizer(b"key")(text) == (text, [])
+
+
+def test_long_lists_of_addresses_take_time_in_line_with_their_length():
+    rng = random.Random(1)
+    text = "\n".join(".".join(str(rng.randint(1, 255)) for _ in range(4)) for _ in range(40_000))
+    began = time.process_time()
+    new, found = Pseudonymizer(b"key")(text)
+    assert len(found) == 40_000 and new.count("\n") == 39_999
+    assert time.process_time() - began < 60  # comparing every pair of finds would take many minutes
+
+
 @pytest.mark.parametrize("text", [
     "4111 1111 1111 1111 12/27", "4111111111111111 123", "2 4111 1111 1111 1111", "4111-1111-1111-1111 12 27 123"])
 def test_cards_are_found_among_other_digits(text):
