@@ -82,7 +82,9 @@ def _best(query_ids, queries, ids, vectors, k, share, least) -> pa.RecordBatch:
         found = found[ids[found] != q]
         if len(found) > 8 * k:  # leave out those far behind in single precision
             rough = short[found] @ vector.astype(np.float32)
-            bar = np.partition(rough, -4 * k)[-4 * k]
+            firsts = np.flatnonzero(np.diff(ids[found], prepend=ids[found[0]] - 1))
+            of_ids = np.maximum.reduceat(rough, firsts)  # an id may have many rows
+            bar = np.partition(of_ids, -4 * k)[-4 * k] if len(of_ids) > 4 * k else -np.inf
             found = found[rough >= bar - 1e-4 * np.abs(rough).max()]
         scores = np.einsum("ij,j->i", vectors[found], vector)
         best = np.lexsort((ids[found], -scores))
@@ -122,11 +124,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     known, asked = known.filter(F.size("v") == width), asked.filter(F.size("v") == width)
     blocks = max(1, -(-rows // BLOCK_ROWS))
     groups = max(1, -(-asked.count() // QUERY_ROWS))
-    by_id = F.xxhash64("id")
+    by_id, by_row = F.xxhash64("id"), F.xxhash64("id", "v")  # an id may have many rows
     # Every block of vectors meets every group of queries; each pair is one task's work.
     every_group = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = known.select(F.pmod(by_id, F.lit(blocks)).cast("int").alias("block"), every_group.alias("group"), "id", "v")
+    left = known.select(F.pmod(by_row, F.lit(blocks)).cast("int").alias("block"), every_group.alias("group"), "id", "v")
     right = asked.select(every_block.alias("block"), F.pmod(by_id, F.lit(groups)).cast("int").alias("group"), "id", "v")
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -53,6 +53,16 @@ def test_neighbours_are_exact_in_a_small_table(spark):
         assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == best
 
 
+def test_an_id_with_many_rows_costs_no_neighbour(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.standard_normal(8).tolist()) for i in range(200)]
+    near = (np.array(rows[0][1]) * 3).tolist()
+    table = spark.createDataFrame(rows + [(999, near)] * 300, "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table.filter("vec_id = 0"), k=20).collect()
+    scores = {i: float(np.dot(v, rows[0][1])) for i, v in [*rows[1:], (999, near)]}
+    assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"])] == sorted(scores, key=lambda i: -scores[i])[:20]
+
+
 def test_forest_finds_nine_tenths_of_random_neighbours():
     x = np.random.default_rng(2).standard_normal((4000, 48))
     forest, found = neighbours.PrefixForest(x), []
