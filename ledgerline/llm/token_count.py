@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 #: Characters of a chunk, and of the first overlap tried between two chunks.
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 256
-#: Distinct pieces a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Distinct pieces, and characters in them, that a task remembers before it starts afresh.
+REMEMBERED, REMEMBERED_CHARS = 1_000_000, 16_000_000
 
 # One space between two characters that aren't white space. A tokenizer that
 # splits words with their leading space starts a token there in any context.
@@ -39,6 +39,7 @@ class TokenCounter:
     def __init__(self, tokenizer_path: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS):
         self.chunk_chars, self.overlap_chars = chunk_chars, overlap_chars
         self.pieces: dict[str, int] = {}
+        self.piece_chars = 0
         if tokenizer_path.endswith(".model"):
             import sentencepiece
 
@@ -76,9 +77,11 @@ class TokenCounter:
         if None in counts or _ragged(first):
             if _ragged(first) or any(_ragged(p) for p in rest if p not in self.pieces):
                 first, *rest = _BOUNDARY.split(text)
-            if len(self.pieces) > REMEMBERED:
+            if len(self.pieces) > REMEMBERED or self.piece_chars > REMEMBERED_CHARS:
                 self.pieces.clear()
+                self.piece_chars = 0
             new = [p for p in set(rest) if p not in self.pieces]
+            self.piece_chars += sum(map(len, new))
             self.pieces.update(zip(new, self.encode([" " + p for p in new])))
             counts = map(self.pieces.__getitem__, rest)
         return sum(counts) + self.encode([first])[0]
