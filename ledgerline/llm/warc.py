@@ -34,6 +34,9 @@ ARCHIVE_BYTES, BLOCK_LINES = 1 << 30, 3000
 #: Captures per index partition, about; each partition has its own part of the directory.
 PARTITION_CAPTURES = 1_000_000
 
+#: Part of an archive file that one task reads.
+SLICE_BYTES = 8 << 20
+
 _UNSAFE = re.compile(r"[\x00-\x20\x7F]")
 
 
@@ -86,10 +89,11 @@ def parse_record(data: bytes) -> dict:
 
 @dataclass
 class Archive:
-    """A folder of archive and index files, and the first key of each index partition."""
+    """A folder of archive and index files, the first key of each index partition, and the size of all captures."""
 
     folder: str
     first_keys: list[str]
+    captures_bytes: int
 
 
 def _first_captures(pages: DataFrame) -> DataFrame:
@@ -168,11 +172,13 @@ def write_archive(pages: DataFrame, folder: str | None = None, archive_bytes: in
             yield pa.RecordBatch.from_arrays([pa.array([directory[0].split("\t")[0]]), pa.array([name])], ["key", "name"])
 
     # Keys end in the page id, so one URL captured very often still spreads over partitions.
-    parts = -(-captures.count() // partition_captures) or 1
+    size = F.substring_index("place", " ", -1).cast("bigint")
+    facts = captures.agg(F.count("*").alias("captures"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()
+    parts = -(-facts.captures // partition_captures) or 1
     ordered = captures.repartitionByRange(parts, "key").sortWithinPartitions("key")
     written = staged(ordered.mapInArrow(index, "key string, name string"), "partitions").orderBy("key").collect()
     spark.createDataFrame([(r.name,) for r in written], "name string").coalesce(1).write.text(f"{folder}/partitions")
-    return Archive(folder, [f"{r.key}\t{r.name}" for r in written])
+    return Archive(folder, [f"{r.key}\t{r.name}" for r in written], facts.bytes)
 
 
 def find_captures(archive: Archive, wanted: DataFrame) -> DataFrame:
@@ -251,6 +257,8 @@ def read_captures(archive: Archive, places: DataFrame, with_payload: bool = True
                     records.append(record)
                 yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in records], t) for n, t in zip(names, types)], names)
 
-    # In order of file and offset, a task reads forwards. Large files are shared by several tasks.
-    return (places.repartition("file", F.floor(F.col("at") / (64 << 20))).sortWithinPartitions("file", "at")
+    # In order of file and offset, a task reads forwards. Large files are shared by several tasks. The
+    # places are tiny beside what they lead to, so the archive's size tells how many tasks there are.
+    parts = 2 * archive.captures_bytes // SLICE_BYTES + 1
+    return (places.repartition(parts, "file", F.floor(F.col("at") / SLICE_BYTES)).sortWithinPartitions("file", "at")
             .mapInArrow(read, schema))
