@@ -24,9 +24,13 @@ CANDIDATE_SHARE, LEAST_CANDIDATES = 0.42, 256
 
 
 class PrefixForest:
-    """Sorted arrays of hash strings over one block of vectors."""
+    """Sorted arrays of hash strings over one block of vectors.
 
-    def __init__(self, vectors: np.ndarray, trees: int = TREES, bits: int = BITS, seed: int = 0):
+    ``owners`` numbers what the vectors belong to, from 0; without it each is its own.
+    """
+
+    def __init__(self, vectors: np.ndarray, owners: np.ndarray | None = None, trees: int = TREES, bits: int = BITS, seed: int = 0):
+        self.owners = np.arange(len(vectors)) if owners is None else owners
         rng = np.random.default_rng(seed)
         self.planes = rng.standard_normal((vectors.shape[1], trees * bits)).astype(np.float32)
         self.trees, self.bits, self.size = trees, bits, len(vectors)
@@ -46,7 +50,7 @@ class PrefixForest:
         return tuple(np.stack([np.searchsorted(s, edge[:, t]) for t, s in enumerate(self.sorted)], 1) for edge in (low, high))
 
     def candidates(self, queries: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each query's number and the vectors that share the longest prefix giving ``least`` different ones."""
+        """Each query's number and all vectors of the owners found by the longest prefix that gives ``least`` of them."""
         codes = self.codes(queries)
         # With duplicates over the trees counted, the prefix length follows by bisection.
         few, enough = np.full(len(queries), -1), np.full(len(queries), self.bits)
@@ -61,11 +65,11 @@ class PrefixForest:
             more = []
             for q, a, b in zip(left, first, last):
                 seen = np.zeros(self.size, bool)
-                seen[np.concatenate([order[i:j] for order, i, j in zip(self.order, a, b)])] = True
+                seen[self.owners[np.concatenate([order[i:j] for order, i, j in zip(self.order, a, b)])]] = True
                 if enough[q] < self.bits and np.count_nonzero(seen) < least:
                     more.append(q)
                 else:
-                    yield q, np.flatnonzero(seen)
+                    yield q, np.flatnonzero(seen[self.owners])
             left = np.array(more, np.int64)
             enough[left] += 1
 
@@ -74,10 +78,11 @@ def _best(query_ids, queries, ids, vectors, k, share, least) -> pa.RecordBatch:
     """Each query's ``k`` best candidates in one block, by exact inner product."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
-    forest = PrefixForest(vectors)
+    different, owners = np.unique(ids, return_inverse=True)
+    forest = PrefixForest(vectors, owners)
     short = vectors.astype(np.float32)
     out: list[list[np.ndarray]] = [[], [], []]
-    for i, found in forest.candidates(queries, max(least, k + 1, int(share * len(ids)))):
+    for i, found in forest.candidates(queries, max(least, k + 1, int(share * len(different)))):
         q, vector = query_ids[i], queries[i]
         found = found[ids[found] != q]
         if len(found) > 8 * k:  # leave out those far behind in single precision
