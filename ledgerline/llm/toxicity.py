@@ -5,9 +5,10 @@ number of different words it follows. What a class gives up by discounting goes
 to all words by the number of texts that hold them, labelled or not, which keeps
 rare words from deciding. A text copied a thousand times counts once.
 
-A text is as toxic as its most toxic word. The more words a text has, the more of
-them look toxic by chance. So a word's evidence is weighed by the number of toxic
-texts behind it, and the probability allows for the text's length.
+A text is as toxic as its most toxic word: a mean over the whole text would hide
+one insult in a long text. The more words a text has, the more of them look toxic
+by chance. So a word's evidence is weighed by the number of toxic texts behind
+it, and the probability allows for the text's length.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerline.llm.labelled import labelled_sample, logistic_fit
@@ -35,41 +36,109 @@ SAMPLE_ROWS = 50_000
 FOLDS = 5
 #: Up to this many labelled or repeated texts, their keys are sent to the documents instead of the reverse.
 BROADCAST_TEXTS = 2_000_000
+#: Up to this many words that speak for toxicity are sent to the texts (32 bytes each); more are joined with the texts' words.
+BROADCAST_WORDS = 4_000_000
 
 
 def _keys(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
 
 
-def _likelihood(count: np.ndarray, total: int, different: int, shared: np.ndarray) -> np.ndarray:
-    """Discounted continuation counts; the rest of the mass goes by ``shared``."""
-    left_over = DISCOUNT * different / total if total else 1.0
-    return np.maximum(count - DISCOUNT, 0) / max(total, 1) + left_over * shared
+def _evidence(fold: int, totals: Row) -> Column:
+    """How much a word of ``_word_counts`` speaks for toxicity by what all folds but this one say, or 0."""
+    def likelihood(name: str) -> Column:
+        """Discounted continuation counts; the rest of the mass goes by the texts that hold the word."""
+        column = f"{name}_{fold}"
+        total, different = totals[column], totals[f"{column}_words"]
+        left_over = DISCOUNT * different / total if total else 1.0
+        return F.greatest(F.col(column) - DISCOUNT, F.lit(0.0)) / max(total, 1) + F.col("shared") * (left_over / max(totals["shared"], 1))
+
+    support = F.col(f"support_{fold}")
+    ratio = F.ln(likelihood("toxic") / likelihood("ordinary")) * support / (support + HALF_SUPPORT)
+    return F.when(support > 1, F.greatest(ratio, F.lit(0.0))).otherwise(0.0).cast("float")
+
+
+@dataclass
+class Evidence:
+    """The words that speak for toxicity: ``word, by_fold``, and the same as arrays if they are few enough to be sent."""
+
+    table: DataFrame
+    keys: np.ndarray | None = None  # sorted
+    by_fold: np.ndarray | None = None
+
+    @classmethod
+    def of(cls, table: DataFrame, most: int) -> Evidence:
+        if table.count() > most:
+            return cls(table)
+        rows = table.toArrow().combine_chunks()
+        keys, values = rows["word"].to_numpy(), rows["by_fold"].combine_chunks().flatten().to_numpy()
+        order = np.argsort(keys)
+        return cls(table, keys[order], values.reshape(-1, FOLDS + 1)[order])
 
 
 @dataclass
 class ToxicityModel:
-    """The words that speak for toxicity, and how a text's strongest one becomes a probability."""
+    """The words that speak for toxicity, and how a text's strongest word becomes a probability."""
 
-    keys: np.ndarray  # sorted
-    evidence: np.ndarray  # log-likelihood ratio per key; any other word has 0
-    slopes: np.ndarray | None = None  # for the evidence and the length
+    evidence: Evidence
+    slopes: tuple[float, float] = (0.0, 0.0)  # for the evidence and the logarithm of the length
     intercept: float = 0.0
 
-    def features(self, words: Words) -> np.ndarray:
-        """Per text, the evidence of its most toxic word (0 without words) and the logarithm of its length."""
-        sizes = np.diff(words.offsets)
-        out, filled = np.stack([np.zeros(len(words)), np.log1p(sizes)], 1), sizes > 0
-        if len(self.keys) and filled.any():
-            keys = _keys(words.hashes)
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            values = np.where(self.keys[at] == keys, self.evidence[at], 0)
-            out[filled, 0] = np.maximum.reduceat(values, words.offsets[:-1][filled])
-        return out
+    def probability(self, evidence: Column, size: Column) -> Column:
+        x = evidence * self.slopes[0] + F.log1p(size) * self.slopes[1] + self.intercept
+        return 1 / (1 + F.exp(-F.greatest(F.least(x, F.lit(30.0)), F.lit(-30.0))))
+
+
+def _judged(texts: DataFrame, evidence: Evidence) -> DataFrame:
+    """Per row of ``texts`` (``key, fold, text``): ``key, evidence`` of the most toxic word, ``size`` in words.
+
+    The evidence is what all folds but the row's own say.
+    """
+    kind = texts.schema["key"].dataType.simpleString()
+    if evidence.keys is None:
+        return _judged_by_join(texts, evidence.table, kind)
+    shared = texts.sparkSession.sparkContext.broadcast((evidence.keys, evidence.by_fold))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, (known, by_fold) = WordHasher(LETTERS), shared.value
+        for batch in in_slices(batches):
+            words = hasher(batch.column("text"))
+            sizes, keys = np.diff(words.offsets), _keys(words.hashes)
+            values, strongest, filled = np.zeros(len(keys)), np.zeros(len(words)), sizes > 0
+            if len(known):
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                hit = known[at] == keys
+                values[hit] = by_fold[at[hit], np.repeat(batch.column("fold").to_numpy(), sizes)[hit]]
+            if filled.any():
+                strongest[filled] = np.maximum.reduceat(values, words.offsets[:-1][filled])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(strongest), pa.array(sizes)], ["key", "evidence", "size"])
+
+    return texts.select("key", "fold", "text").mapInArrow(run, f"key {kind}, evidence double, size bigint")
+
+
+def _judged_by_join(texts: DataFrame, table: DataFrame, kind: str) -> DataFrame:
+    """The same for any number of words: only those of the texts that speak for toxicity outlive the join."""
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(LETTERS)
+        for batch in in_slices(batches):
+            size = np.diff(hasher(batch.column("text")).offsets)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(size)], ["key", "fold", "text_key", "size"])
+
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(LETTERS)
+        for batch in in_slices(batches):
+            words = hasher(batch.column("text"))
+            own = [np.unique(_keys(words[i])) for i in range(len(words))]
+            lengths = [len(w) for w in own]
+            columns = [np.repeat(batch.column(c).to_numpy(), lengths) for c in ("fold", "text_key")]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, np.concatenate(own))], ["fold", "text_key", "word"])
 
-    def scores(self, words: Words) -> np.ndarray:
-        x = self.intercept + (self.features(words) @ self.slopes if self.slopes is not None else np.zeros(len(words)))
-        return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    keyed = texts.select("key", "fold", F.xxhash64("text").alias("text_key"), "text")
+    rows = keyed.mapInArrow(sizes, f"key {kind}, fold int, text_key bigint, size bigint")
+    words = keyed.select("fold", "text_key", "text").mapInArrow(distinct_words, "fold int, text_key bigint, word bigint")
+    strongest = (words.join(table, "word").groupBy("fold", "text_key")
+                 .agg(F.max(F.get("by_fold", F.col("fold"))).cast("double").alias("evidence")))
+    return rows.join(strongest, ["fold", "text_key"], "left").select("key", F.coalesce("evidence", F.lit(0.0)).alias("evidence"), "size")
 
 
 def _continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,52 +212,32 @@ def _word_counts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
-                   id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+                   id_col: str = "doc_id", text_col: str = "text", broadcast_words: int = BROADCAST_WORDS) -> ToxicityModel:
     """Fit the two models to ``labels`` (``id_col, toxic``) and their documents.
 
     All documents are counted. At most ``sample_rows`` labelled ones, drawn by a
     hash of the id, are scored with the counts of the other folds, and these
     scores decide how evidence becomes a probability. Without documents of both
-    classes every score is the share of toxic ones.
+    classes every score is the share of toxic ones. ``broadcast_words`` changes
+    how texts meet the words, not the scores.
     """
     counts = staged(_word_counts(docs, labels, id_col, text_col), "word-counts")
     classes = [f"{name}_{f}" for name in ("ordinary", "toxic") for f in range(FOLDS + 1)]
     totals = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["shared", *classes]],
                         *[F.count_if(F.col(c) > 0).alias(f"{c}_words") for c in classes]).first()
     # Only words of several toxic texts can speak for toxicity.
-    found = counts.filter(f"support_{FOLDS} > 1").orderBy("word").toArrow()
-    column = {c: found[c].to_numpy() for c in found.column_names}
-    shared = column["shared"] / max(totals["shared"], 1)
-
-    def model(fold: int) -> ToxicityModel:
-        """What all folds but this one say."""
-        ordinary, toxic = (_likelihood(column[c], totals[c], totals[f"{c}_words"], shared)
-                           for c in (f"ordinary_{fold}", f"toxic_{fold}"))
-        support = column[f"support_{fold}"]
-        evidence = np.log(toxic / ordinary) * support / (support + HALF_SUPPORT)
-        kept = (evidence > 0) & (support > 1)
-        return ToxicityModel(column["word"][kept], evidence[kept].astype(np.float32))
+    speaking = counts.filter(f"support_{FOLDS} > 1").select("word", F.array(*[_evidence(f, totals) for f in range(FOLDS + 1)]).alias("by_fold"))
+    evidence = Evidence.of(staged(speaking.filter(F.exists("by_fold", lambda e: e > 0)), "toxic-words"), broadcast_words)
 
     sample = labelled_sample(docs, labels, "toxic", sample_rows, id_col, text_col)
-    sample = sample.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold"))
-    others = sample.sparkSession.sparkContext.broadcast([model(f) for f in range(FOLDS)])
-
-    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(LETTERS)
-        for batch in in_slices(batches):
-            words, fold = hasher(batch.column("text")), batch.column("fold").to_numpy()
-            x = np.stack([m.features(words) for m in others.value])[fold, np.arange(len(fold))]
-            yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), batch.column("label")],
-                                             ["evidence", "length", "y"])
-
-    seen = sample.mapInArrow(judged, "evidence double, length double, y int").toArrow()
-    x, y = np.stack([seen["evidence"].to_numpy(), seen["length"].to_numpy()], 1), seen["y"].to_numpy()
+    sample = sample.select(F.col("label").alias("key"), F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold"), "text")
+    seen = _judged(sample, evidence).toArrow()
+    x, y = np.stack([seen["evidence"].to_numpy(), np.log1p(seen["size"].to_numpy())], 1), seen["key"].to_numpy()
     if len(np.unique(y)) < 2:
         share = np.clip(y.mean() if len(y) else 0.0, 1e-6, 1 - 1e-6)
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0, np.float32), None, float(np.log(share / (1 - share))))
-    fitted = model(FOLDS)
-    fitted.slopes, fitted.intercept = logistic_fit(x, y)
-    return fitted
+        return ToxicityModel(evidence, intercept=float(np.log(share / (1 - share))))
+    slopes, intercept = logistic_fit(x, y)
+    return ToxicityModel(evidence, tuple(map(float, slopes)), intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -197,25 +246,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     Whole texts are scored. Null and empty texts get the score of a text
     without evidence. Every row gives one row; other columns are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(LETTERS)
-        for batch in in_slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.scores(hasher(batch.column(1))))],
-                                             [id_col, "score"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, score double")
+    texts = docs.select(F.col(id_col).alias("key"), F.lit(FOLDS).alias("fold"), F.col(text_col).alias("text"))
+    judged = _judged(texts, model.evidence)
+    return judged.select(F.col("key").alias(id_col), model.probability(F.col("evidence"), F.col("size")).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_col: str = "text") -> DataFrame:
     """The rows whose text scores below ``threshold``, with all their columns."""
-    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(LETTERS)
-        for batch in in_slices(batches):
-            yield batch.filter(pa.array(shared.value.scores(hasher(batch.column(at))) < threshold))
-
-    return docs.mapInArrow(run, docs.schema)
+    text_key = F.xxhash64(F.col(text_col))
+    scores = score_toxicity(docs.select(text_key.alias("key"), F.col(text_col).alias("text")), model, "key")
+    toxic = staged(scores.filter(F.col("score") >= threshold).select(F.col("key").alias("toxic_key")).distinct(), "toxic-texts")
+    return docs.join(toxic, text_key == toxic["toxic_key"], "left_anti")

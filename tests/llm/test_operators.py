@@ -115,6 +115,20 @@ def test_every_labelled_document_teaches_toxic_words(spark):
     assert all((scores[i] >= 0.3) == (i % 3 == 0) for i in range(300, 360))
 
 
+def test_toxic_words_too_many_to_send_are_joined_with_the_same_result(spark):
+    rows = [(i, " ".join(filler(i, 1 + i % 50) + ["vileword"] * (i % 3 == 0)), None, i % 7) for i in range(200)]
+    rows += [(900, None, "a", 1), (900, "", "a", 1), (None, "vileword", None, 1), rows[3], (901, rows[3][1], "b", 1)]
+    schema = "doc_id bigint, text string, source string, fold int"  # a name that the operator uses itself
+    docs, labels = spark.createDataFrame(rows, schema), spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(150)], "doc_id bigint, toxic int")
+    sent, joined = (toxicity.train_toxicity(docs, labels, broadcast_words=most) for most in (1000, 0))
+    assert sent.evidence.keys is not None and joined.evidence.keys is None
+    scores = [sorted((r.doc_id or -1, round(r.score, 6)) for r in toxicity.score_toxicity(docs, m).collect()) for m in (sent, joined)]
+    assert scores[0] == scores[1] and len(scores[0]) == len(rows)
+    kept = [sorted(map(str, toxicity.drop_toxic(docs, m, 0.5).collect())) for m in (sent, joined)]
+    assert kept[0] == kept[1] and {r.doc_id for r in toxicity.drop_toxic(docs, sent, 0.5).collect()} == {
+        i for i, text, *_ in rows if "vileword" not in (text or "")}
+
+
 def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     permute = Permutation(b"key")
     assert sorted(permute(i, 97, "x") for i in range(97)) == list(range(97))
